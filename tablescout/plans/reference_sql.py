@@ -1,0 +1,24 @@
+"""DuckDB SQL stating what some queries return, used to test them.
+
+Each statement reads the tables as views named after them.
+"""
+
+SEGMENT_ORDER_VALUE = """
+WITH v AS (
+  SELECT c.segment, o.unit_price * o.units_sold AS value
+  FROM shop_orders o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
+), g AS (
+  SELECT segment, count(*) AS orders, avg(value) AS mean_value
+  FROM v WHERE segment IS NOT NULL AND value IS NOT NULL GROUP BY segment
+)
+SELECT segment, orders, mean_value,
+       CAST(row_number() OVER (ORDER BY mean_value DESC, segment) AS INTEGER) AS rank,
+       CASE WHEN count(*) OVER () >= 2
+            THEN 100.0 * (max(mean_value) OVER () - min(mean_value) OVER ())
+                 / greatest(abs(min(mean_value) OVER ()), 1) END AS gap_pct
+FROM g
+"""
+
+QUERIES = {
+    "segment_order_value": SEGMENT_ORDER_VALUE,
+}
