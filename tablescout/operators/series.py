@@ -174,7 +174,9 @@ def trend_line(df: DataFrame, date: str, measure: str) -> DataFrame:
     slope = (agg["sxy"] - sx * agg["sy"] / n) / (sxx - sx * sx / n)
     intercept = (agg["sy"] - slope * sx) / n
     pos = (F.col("off") + F.col("li") - F.col("base")).cast("long")
-    return (indexed.join(per.select("g", "pid", "off", "base"), ["g", "pid"])
+    offs = per.select(F.col("g").alias("pg"), F.col("pid").alias("ppid"), "off", "base")
+    cond = F.col("g").eqNullSafe(F.col("pg")) & (F.col("pid") == F.col("ppid"))
+    return (indexed.join(offs, cond)
             .select(pos.alias("position"), F.col("d").alias(date), F.col("y").alias(measure),
                     (F.lit(intercept) + F.lit(slope) * pos).alias("fitted")))
 

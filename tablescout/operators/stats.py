@@ -208,14 +208,14 @@ def box_stats(df: DataFrame, measure: str, category: str, exact: bool = True,
     grouped = base.where(F.col("g").isNotNull())
     overall = base.withColumn("g", F.lit(None).cast("string"))
     frames = []
-    for part, key in ((grouped, "g"), (overall, None)):
+    for part in (grouped, overall):
         quart = part.groupBy("g").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-        quart = quart.select("g", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                             F.col("q")[2].alias("q3"))
+        quart = quart.select(F.col("g").alias("qg"), "n", F.col("q")[0].alias("q1"),
+                             F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
         lo_f = F.col("q1") - rules.IQR_FENCE * (F.col("q3") - F.col("q1"))
         hi_f = F.col("q3") + rules.IQR_FENCE * (F.col("q3") - F.col("q1"))
-        joined = part.join(quart, part["g"].eqNullSafe(quart["g"])).drop(quart["g"])
-        stats = joined.groupBy(part["g"], "n", "q1", "median", "q3").agg(
+        joined = part.join(quart, F.col("g").eqNullSafe(F.col("qg")))
+        stats = joined.groupBy("g", "n", "q1", "median", "q3").agg(
             F.min(F.when(F.col("x") >= lo_f, F.col("x"))).alias("lower_whisker"),
             F.max(F.when(F.col("x") <= hi_f, F.col("x"))).alias("upper_whisker"),
             F.count_if((F.col("x") < lo_f) | (F.col("x") > hi_f)).alias("outliers"))

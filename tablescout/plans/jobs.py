@@ -342,33 +342,8 @@ def clean_table(spark: SparkSession, d: str) -> DataFrame:
     return _cleaned(spark, d, ["shop_orders"])["shop_orders"].df.drop(rules.ORDER_COL)
 
 
-AUDIT_SCHEMA = ("table_name string, step string, kind string, column string, other_column string, "
-                "affected bigint, other_count bigint")
-
-
-def audit_rows(res: C.CleanResult) -> list[tuple]:
-    n = res.name
-    rows = [(n, "shape_before", "shape", None, None, res.shape_before[0], res.shape_before[1])]
-    rows += [(n, e.step, e.kind, e.column, e.other_column, e.affected, None)
-             for e in res.events if e.affected]
-    rows.append((n, "shape_after", "shape", None, None, res.shape_after[0], res.shape_after[1]))
-    return rows
-
-
-def audit_frame(spark: SparkSession, results: dict[str, C.CleanResult]) -> DataFrame:
-    rows = [r for res in results.values() for r in audit_rows(res)]
-    detail = spark.createDataFrame(rows, AUDIT_SCHEMA)
-    totals = (detail.groupBy("step", "kind")
-              .agg(F.sum("affected").alias("affected"), F.sum("other_count").alias("other_count"))
-              .select(F.lit(None).cast("string").alias("table_name"), "step", "kind",
-                      F.lit(None).cast("string").alias("column"),
-                      F.lit(None).cast("string").alias("other_column"),
-                      F.col("affected").cast("long"), F.col("other_count").cast("long")))
-    return detail.unionByName(totals)
-
-
 def cleaning_audit(spark: SparkSession, d: str) -> DataFrame:
-    return audit_frame(spark, _cleaned(spark, d, BUSINESS_TABLES))
+    return C.audit_frame(spark, _cleaned(spark, d, BUSINESS_TABLES))
 
 
 def clean_dataset(spark: SparkSession, d: str) -> DataFrame:
@@ -382,7 +357,7 @@ def clean_dataset(spark: SparkSession, d: str) -> DataFrame:
         summary.append((n, res.shape_before[0], res.shape_before[1], res.shape_after[0],
                         res.shape_after[1], kinds.count("action"), kinds.count("rule"),
                         kinds.count("warning")))
-    audit_frame(spark, results).write.mode("overwrite").parquet(os.path.join(out, "audit"))
+    C.audit_frame(spark, results).write.mode("overwrite").parquet(os.path.join(out, "audit"))
     return spark.createDataFrame(summary, "table_name string, rows_before bigint, columns_before bigint, "
                                           "rows_after bigint, columns_after bigint, actions bigint, "
                                           "rules bigint, warnings bigint")
@@ -693,3 +668,63 @@ def recommendations(spark: SparkSession, d: str) -> DataFrame:
     cands = D.domain_candidates(spark, D.domain_scores(spark, {"ad_campaigns": ctx.df},
                                                        _lexicon(spark, d)))
     return N.recommendations(spark, ctx, D.detected_domain(cands))
+
+
+# ---------------------------------------------------------------- whole runs
+
+def analyze_dataset(spark: SparkSession, d: str) -> DataFrame:
+    """Raw tables to one analysis-ready table (written), returned with its rows."""
+    from tablescout.plans import analysis
+    a = analysis.analyze_tables(spark, _tables(spark, d, BUSINESS_TABLES),
+                                analysis.run_key("analyze_dataset", d))
+    return a.joined.drop(rules.ORDER_COL)
+
+
+def executive_summary(spark: SparkSession, d: str) -> DataFrame:
+    from tablescout.plans import analysis
+    names = ["shop_orders", "shop_customers"]
+    a = analysis.analyze_tables(spark, _tables(spark, d, names),
+                                analysis.run_key("executive_summary", d))
+    return analysis.executive_summary(spark, a, _lexicon(spark, d))
+
+
+def chart_tables(spark: SparkSession, d: str) -> DataFrame:
+    """Numbers behind each chart of the visual page, as (chart, item, metric, value) rows."""
+    df, roles, _ = _roles(spark, d, "ad_campaigns")
+    rows = []
+    tr = W.trend_rows(df, "report_date", "spend")[None]
+    for k, v in zip(("n", "slope", "intercept", "r2", "p_value"), tr[:5]):
+        rows.append(("trend", "spend", k, None if v is None else float(v)))
+    pk = W.peak_trough(df, "report_date", "conversions").collect()[0]
+    rows += [("peak_trough", str(pk["peak_date"]), "peak_value", pk["peak_value"]),
+             ("peak_trough", str(pk["trough_date"]), "trough_value", pk["trough_value"])]
+    pc = W.period_change(df, "report_date", "spend").collect()[0]
+    rows += [("period_change", "spend", k, pc[k]) for k in ("first_value", "last_value", "change_pct")]
+    contrib = A.category_contribution(df, "spend", "channel")
+    for r in W.waterfall(contrib, "channel").collect():
+        rows += [("waterfall", r["channel"], "start", r["start"]), ("waterfall", r["channel"], "end", r["end"])]
+    for r in contrib.collect():
+        rows += [("contribution", r["channel"], "total", r["total"]),
+                 ("contribution", r["channel"], "share", r["share"])]
+    for r in A.distribution_rows("ad_campaigns", df, roles.measures):
+        for k, v in zip(("count", "mean", "std", "min", "q1", "median", "q3", "max"), r[2:10]):
+            rows.append(("distribution", r[1], k, None if v is None else float(v)))
+    for r in A.box_stats(df, "spend", "channel").collect():
+        for k in ("q1", "median", "q3", "lower_whisker", "upper_whisker"):
+            rows.append(("box", str(r["channel"]), k, r[k]))
+    pairs = A.correlation_pairs(df, roles.measures)
+    for (a_, b_), (n, r) in sorted(pairs.items()):
+        rows.append(("correlation", f"{a_} ~ {b_}", "r", r))
+    reg = A.pair_regression(df, "spend", "conversions").collect()[0]
+    rows += [("regression", "spend -> conversions", k, reg[k]) for k in ("slope", "intercept", "r")]
+    for r in A.histogram(spark, df, "spend").collect():
+        rows.append(("histogram", str(r["bin"]), "count", float(r["count"])))
+    return spark.createDataFrame(rows, "chart string, item string, metric string, value double")
+
+
+def auto_eda_run(spark: SparkSession, d: str) -> DataFrame:
+    """The whole run from uploaded files; every output written, resumable after a stop."""
+    from tablescout.plans import analysis
+    lines, cells = _uploads(spark, d)
+    workdir = output_path(spark, "auto_eda_run", analysis.run_key("auto_eda_run", d))
+    return analysis.auto_eda_run(spark, lines, cells, _lexicon(spark, d), workdir)
