@@ -728,3 +728,50 @@ def auto_eda_run(spark: SparkSession, d: str) -> DataFrame:
     lines, cells = _uploads(spark, d)
     workdir = output_path(spark, "auto_eda_run", analysis.run_key("auto_eda_run", d))
     return analysis.auto_eda_run(spark, lines, cells, _lexicon(spark, d), workdir)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dir(spark, name, d):
+    from tablescout.plans.analysis import run_key
+    return output_path(spark, "streams", name, run_key(name, d))
+
+
+def stream_upload_ingest(spark: SparkSession, d: str) -> DataFrame:
+    from tablescout.streaming import common, incremental
+    lines = common.table_stream(spark, d, "upload_lines")
+    return incremental.upload_ingest(spark, lines, _stream_dir(spark, "stream_upload_ingest", d))
+
+
+def stream_clean_orders(spark: SparkSession, d: str) -> DataFrame:
+    from tablescout.streaming import common, incremental
+    rows = common.table_stream(spark, d, "shop_orders")
+    clean, _ = incremental.clean_orders(spark, rows, _stream_dir(spark, "stream_clean_orders", d))
+    return clean
+
+
+def stream_column_profile(spark: SparkSession, d: str) -> DataFrame:
+    from tablescout.streaming import common, incremental
+    rows = common.table_stream(spark, d, "shop_orders")
+    infos = incremental.column_profile(spark, rows, "shop_orders",
+                                       _stream_dir(spark, "stream_column_profile", d))
+    return P.column_profile_frame(spark, infos)
+
+
+def stream_anomaly_alerts(spark: SparkSession, d: str) -> DataFrame:
+    from tablescout.streaming import common, incremental
+    rows = common.table_stream(spark, d, "viewing_sessions")
+    return incremental.anomaly_alerts(spark, rows, _stream_dir(spark, "stream_anomaly_alerts", d))
+
+
+def stream_daily_totals(spark: SparkSession, d: str) -> DataFrame:
+    from tablescout.streaming import aggregates, common
+    rows = common.table_stream(spark, d, "viewing_sessions")
+    return aggregates.daily_totals(spark, rows, _stream_dir(spark, "stream_daily_totals", d))
+
+
+def stream_category_contribution(spark: SparkSession, d: str) -> DataFrame:
+    from tablescout.streaming import aggregates, common
+    rows = common.table_stream(spark, d, "ad_campaigns")
+    return aggregates.category_contribution(spark, rows, "spend", "channel",
+                                            _stream_dir(spark, "stream_category_contribution", d))
