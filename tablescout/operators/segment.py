@@ -61,7 +61,7 @@ def assign_segments(df: DataFrame, measures: list[str], starts: int = 10,
     centers = best.clusterCenters()
     order = sorted(range(k), key=lambda c: tuple(centers[c]))
     relabel = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
-    out = best.transform(vec).withColumn("segment_id", F.element_at(relabel, F.col("prediction")))
+    out = best.transform(vec).withColumn("segment_id", F.try_element_at(relabel, F.col("prediction")))
     return out.select(*df.columns, F.col("segment_id").cast("int").alias("segment_id"))
 
 
