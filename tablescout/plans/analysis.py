@@ -58,14 +58,9 @@ def analyze(spark: SparkSession, tables: dict[str, DataFrame], workdir: str,
             resume: bool = True) -> Analysis:
     """Profile, clean (written per table), profile again, relate and join."""
     infos = P.profile_columns(tables)
-    cleaned, results = {}, {}
-    for name, df in tables.items():
-        sem = {i.column_name: i.semantic_type for i in infos if i.table_name == name}
-        distinct = {i.column_name: i.distinct for i in infos if i.table_name == name}
-        path = os.path.join(workdir, "cleaned", name)
-        res = C.clean_table(name, df, sem, distinct)
-        results[name] = res
-        cleaned[name] = stage(spark, path, lambda r=res: r.df, resume)
+    results = C.clean_tables(tables, infos)
+    cleaned = {name: stage(spark, os.path.join(workdir, "cleaned", name), lambda r=res: r.df, resume)
+               for name, res in results.items()}
     infos2 = P.profile_columns(cleaned)
     rels = J.infer_relationships(cleaned, infos2)
     roles = P.table_roles(infos2)

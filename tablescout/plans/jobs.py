@@ -300,12 +300,7 @@ def impute_mode(spark: SparkSession, d: str) -> DataFrame:
 
 def _cleaned(spark, d, names, exact=True, track=False):
     ds, infos = _profiled(spark, d, names)
-    out = {}
-    for n in names:
-        sem = {i.column_name: i.semantic_type for i in infos if i.table_name == n}
-        distinct = {i.column_name: i.distinct for i in infos if i.table_name == n}
-        out[n] = C.clean_table(n, ds[n], sem, distinct, exact=exact, track_changes=track)
-    return out
+    return C.clean_tables(ds, infos, exact=exact, track_changes=track)
 
 
 def retained_nulls(spark: SparkSession, d: str) -> DataFrame:
