@@ -79,9 +79,9 @@ def overlaps(tables: dict[str, DataFrame], cols: set[tuple[str, str]],
              .where(F.col("v").isNotNull())
              .select(F.lit(order[t]).alias("t"), F.lit(c).alias("c"), "v"))
         parts = p if parts is None else parts.unionByName(p)
-    values = parts.distinct()
     if approx:
-        return _sketched_overlaps(tables, values)
+        return _sketched_overlaps(tables, parts)
+    values = parts.distinct()
     left = values.select(F.col("t").alias("lt"), "c", "v")
     right = values.select(F.col("t").alias("rt"), "c", "v")
     pairs = (left.join(right, ["c", "v"]).where(F.col("lt") < F.col("rt"))
@@ -91,7 +91,10 @@ def overlaps(tables: dict[str, DataFrame], cols: set[tuple[str, str]],
 
 
 def _sketched_overlaps(tables, values):
-    """Overlap from HyperLogLog unions: |A and B| = |A| + |B| - |A or B|."""
+    """Overlap from HyperLogLog unions: |A and B| = |A| + |B| - |A or B|.
+
+    Sketches are merged map-side, so no value is shuffled.
+    """
     sk = values.groupBy("t", "c").agg(F.hll_sketch_agg(F.col("v"), F.lit(16)).alias("s"))
     left = sk.select(F.col("t").alias("lt"), "c", F.col("s").alias("ls"))
     right = sk.select(F.col("t").alias("rt"), "c", F.col("s").alias("rs"))

@@ -19,6 +19,61 @@ SELECT segment, orders, mean_value,
 FROM g
 """
 
+
+SALARY_GAP_BY_DEPARTMENT = """
+WITH g AS (
+  SELECT department, count(*) AS n, avg(salary) AS mean
+  FROM staff_records WHERE department IS NOT NULL AND salary IS NOT NULL GROUP BY department
+)
+SELECT department, n, mean,
+       CAST(row_number() OVER (ORDER BY mean DESC, department) AS INTEGER) AS rank,
+       CASE WHEN count(*) OVER () >= 2
+            THEN 100.0 * (max(mean) OVER () - min(mean) OVER ()) / greatest(abs(min(mean) OVER ()), 1) END
+         AS gap_pct
+FROM g
+"""
+
+SPEND_BY_CHANNEL = """
+WITH g AS (
+  SELECT channel, sum(spend) AS total FROM ad_campaigns
+  WHERE channel IS NOT NULL AND spend IS NOT NULL GROUP BY channel
+), r AS (
+  SELECT channel, total,
+         CASE WHEN sum(total) OVER () = 0 THEN 0.0 ELSE total / sum(total) OVER () END AS share,
+         CAST(row_number() OVER (ORDER BY total DESC, channel) AS INTEGER) AS rank
+  FROM g
+)
+SELECT channel, total, share, rank, rank = 1 AS is_top, rank = max(rank) OVER () AS is_bottom FROM r
+"""
+
+DUPLICATE_ROWS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_before, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicates, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS rows_after"
+    for t in ("shop_orders", "shop_customers", "staff_records", "ad_campaigns", "property_units",
+              "viewing_sessions"))
+
+MINUTES_ANOMALIES = """
+WITH s AS (SELECT avg(minutes_watched) AS mu, stddev_pop(minutes_watched) AS sd FROM viewing_sessions)
+SELECT v.session_id, v.viewer_id, v.minutes_watched, (v.minutes_watched - s.mu) / s.sd AS z
+FROM viewing_sessions v, s
+WHERE s.sd > 0 AND v.minutes_watched IS NOT NULL AND abs((v.minutes_watched - s.mu) / s.sd) > 3
+"""
+
+CONVERSION_PEAK_TROUGH = """
+WITH t AS (SELECT report_date, CAST(conversions AS DOUBLE) AS y FROM ad_campaigns
+           WHERE report_date IS NOT NULL AND conversions IS NOT NULL)
+SELECT (SELECT min(report_date) FROM t WHERE y = (SELECT max(y) FROM t)) AS peak_date,
+       (SELECT max(y) FROM t) AS peak_value,
+       (SELECT min(report_date) FROM t WHERE y = (SELECT min(y) FROM t)) AS trough_date,
+       (SELECT min(y) FROM t) AS trough_value
+"""
+
 QUERIES = {
     "segment_order_value": SEGMENT_ORDER_VALUE,
+    "segment_gap": SALARY_GAP_BY_DEPARTMENT,
+    "category_contribution": SPEND_BY_CHANNEL,
+    "drop_duplicates": DUPLICATE_ROWS,
+    "zscore_anomalies": MINUTES_ANOMALIES,
+    "peak_trough": CONVERSION_PEAK_TROUGH,
 }

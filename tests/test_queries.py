@@ -40,3 +40,22 @@ def test_profile_counts_match_sql(spark, data_dir):
     assert r["rows"] == n
     assert abs(r["missing_pct"] - 100.0 * (n - nn) / n) < 1e-9
     assert abs(r["unique_pct"] - 100.0 * dist / n) < 1e-9
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
+def test_query_matches_reference_sql(spark, data_dir, name):
+    d = os.path.join(data_dir, "sf0.01")
+    tables = [t for t in jobs.BUSINESS_TABLES if t in reference_sql.QUERIES[name]]
+    want = [tuple(_norm(v) for v in r) for r in _duck(d, reference_sql.QUERIES[name], tables)]
+    got = [tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, d).collect()]
+    assert sorted(got, key=_key) == sorted(want, key=_key)
