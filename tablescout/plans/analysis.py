@@ -22,7 +22,7 @@ from tablescout.operators import findings as N
 from tablescout.operators import profile as P
 from tablescout.operators import relate as J
 from tablescout.operators import stats as A
-from tablescout.session import output_path
+from tablescout.session import output_path, path_exists
 from tablescout.sources import uploads as U
 from tablescout.sources.tables import data_columns
 
@@ -39,13 +39,9 @@ class Analysis:
     roles: P.TableRoles
 
 
-def _done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
-
-
 def stage(spark: SparkSession, path: str, build, resume: bool = True) -> DataFrame:
     """Write a stage's frame once (replace, never append) and return it read back."""
-    if not (resume and _done(path)):
+    if not (resume and path_exists(spark, os.path.join(path, "_SUCCESS"))):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -42,3 +42,23 @@ def local_session(app: str = "tablescout", cores: str = "*") -> SparkSession:
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.shuffle.partitions", "8")
             .getOrCreate())
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Existence test through the Hadoop file system, so shared object stores work too."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Child names of a folder (empty when it does not exist)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]

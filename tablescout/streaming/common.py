@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescout.session import list_names
+
 BATCH_COL = "batch_id"
 
 
@@ -33,7 +35,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
     """All batches written under ``root`` (only those before ``before`` when given)."""
-    if not os.path.isdir(root) or not any(p.startswith(BATCH_COL + "=") for p in os.listdir(root)):
+    if not any(p.startswith(BATCH_COL + "=") for p in list_names(spark, root)):
         return spark.createDataFrame([], f"{schema}, {BATCH_COL} int")
     df = spark.read.option("basePath", root).parquet(root)
     if before is not None:
