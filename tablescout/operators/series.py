@@ -106,7 +106,7 @@ def _reg_inc_beta(a: float, b: float, x: float) -> float:
 
 
 def trend_from_sums(n: int, sy: float, syy: float, sxy: float, last: float | None) -> tuple:
-    """Least squares of y on x = 0..n-1, with labels (the trend contract's row)."""
+    """Least squares of y on x = 0..n-1, with labels (one trend row)."""
     if n < 3:
         return (n, 0.0, None if n == 0 else (sy / n), 0.0, 1.0, "insufficient", 0.0, "unknown",
                 float(last) if last is not None else 0.0)

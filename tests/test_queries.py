@@ -3,7 +3,7 @@ import os
 import duckdb
 import pytest
 
-from tablescout.plans import jobs, reference_sql
+from tablescout.plans import jobs, statements
 
 
 def _duck(data_dir, sql, tables):
@@ -19,7 +19,7 @@ def test_segment_order_value_matches_sql(spark, data_dir, scale):
     got = sorted((r["segment"], r["orders"], round(r["mean_value"], 6), r["rank"],
                   round(r["gap_pct"], 6)) for r in jobs.segment_order_value(spark, d).collect())
     want = sorted((r[0], r[1], round(r[2], 6), r[3], round(r[4], 6)) for r in
-                  _duck(d, reference_sql.SEGMENT_ORDER_VALUE, ["shop_orders", "shop_customers"]))
+                  _duck(d, statements.SEGMENT_ORDER_VALUE, ["shop_orders", "shop_customers"]))
     assert got == want
 
 
@@ -52,10 +52,10 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
-def test_query_matches_reference_sql(spark, data_dir, name):
+@pytest.mark.parametrize("name", sorted(statements.QUERIES))
+def test_query_matches_sql_statement(spark, data_dir, name):
     d = os.path.join(data_dir, "sf0.01")
-    tables = [t for t in jobs.BUSINESS_TABLES if t in reference_sql.QUERIES[name]]
-    want = [tuple(_norm(v) for v in r) for r in _duck(d, reference_sql.QUERIES[name], tables)]
+    tables = [t for t in jobs.BUSINESS_TABLES if t in statements.QUERIES[name]]
+    want = [tuple(_norm(v) for v in r) for r in _duck(d, statements.QUERIES[name], tables)]
     got = [tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, d).collect()]
     assert sorted(got, key=_key) == sorted(want, key=_key)
