@@ -34,12 +34,12 @@ BUSINESS_TABLES = ["shop_orders", "shop_customers", "staff_records", "ad_campaig
 
 # ---------------------------------------------------------------- shared helpers
 
-def _tables(spark, d, names):
-    return read_dataset(spark, d, names)
+def _tables(spark, d, names, order=True):
+    return read_dataset(spark, d, names, order)
 
 
-def _profiled(spark, d, names, approx=False):
-    ds = _tables(spark, d, names)
+def _profiled(spark, d, names, approx=False, order=True):
+    ds = _tables(spark, d, names, order)
     return ds, P.profile_columns(ds, approx=approx)
 
 
@@ -63,7 +63,7 @@ def _frame(name, df, infos):
 
 
 def _measure_frames(spark, d, names):
-    ds, infos = _profiled(spark, d, names)
+    ds, infos = _profiled(spark, d, names, order=False)
     roles = P.table_roles(infos)
     return {n: (ds[n], roles[n].measures) for n in names}
 
@@ -104,12 +104,12 @@ def normalize_columns(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- profiling
 
 def column_profile(spark: SparkSession, d: str) -> DataFrame:
-    _, infos = _profiled(spark, d, BUSINESS_TABLES)
+    _, infos = _profiled(spark, d, BUSINESS_TABLES, order=False)
     return P.column_profile_frame(spark, infos)
 
 
 def approx_column_profile(spark: SparkSession, d: str) -> DataFrame:
-    _, infos = _profiled(spark, d, BUSINESS_TABLES, approx=True)
+    _, infos = _profiled(spark, d, BUSINESS_TABLES, approx=True, order=False)
     return P.column_profile_frame(spark, infos)
 
 
@@ -118,27 +118,27 @@ def column_samples(spark: SparkSession, d: str) -> DataFrame:
 
 
 def string_patterns(spark: SparkSession, d: str) -> DataFrame:
-    _, infos = _profiled(spark, d, BUSINESS_TABLES)
+    _, infos = _profiled(spark, d, BUSINESS_TABLES, order=False)
     return P.string_patterns_frame(spark, infos)
 
 
 def semantic_types(spark: SparkSession, d: str) -> DataFrame:
-    _, infos = _profiled(spark, d, BUSINESS_TABLES)
+    _, infos = _profiled(spark, d, BUSINESS_TABLES, order=False)
     return P.semantic_types_frame(spark, infos)
 
 
 def column_roles(spark: SparkSession, d: str) -> DataFrame:
-    _, infos = _profiled(spark, d, BUSINESS_TABLES)
+    _, infos = _profiled(spark, d, BUSINESS_TABLES, order=False)
     return P.column_roles_frame(spark, infos)
 
 
 def primary_category(spark: SparkSession, d: str) -> DataFrame:
-    _, infos = _profiled(spark, d, BUSINESS_TABLES)
+    _, infos = _profiled(spark, d, BUSINESS_TABLES, order=False)
     return P.primary_category_frame(spark, infos)
 
 
 def domain_scores(spark: SparkSession, d: str) -> DataFrame:
-    ds = _tables(spark, d, ["shop_orders", "shop_customers"])
+    ds = _tables(spark, d, ["shop_orders", "shop_customers"], order=False)
     return D.domain_scores(spark, ds, _lexicon(spark, d))
 
 
@@ -255,7 +255,7 @@ def enforce_date_order(spark: SparkSession, d: str) -> DataFrame:
 
 def drop_duplicates(spark: SparkSession, d: str) -> DataFrame:
     """Repeat counts for every table, in one job over all tables."""
-    ds = _tables(spark, d, BUSINESS_TABLES)
+    ds = _tables(spark, d, BUSINESS_TABLES, order=False)
     parts = []
     for n in BUSINESS_TABLES:
         cols = [col(c) for c in data_columns(ds[n])]
@@ -426,7 +426,7 @@ def approx_relationships(spark: SparkSession, d: str) -> DataFrame:
 
 
 def lookup_join(spark: SparkSession, d: str) -> DataFrame:
-    ds = _tables(spark, d, ["shop_orders", "shop_customers"])
+    ds = _tables(spark, d, ["shop_orders", "shop_customers"], order=False)
     return J.lookup_join(ds["shop_orders"], ds["shop_customers"], "customer_id",
                          "shop_customers").drop(rules.ORDER_COL)
 
@@ -444,7 +444,7 @@ def integrate_tables(spark: SparkSession, d: str) -> DataFrame:
 
 def segment_order_value(spark: SparkSession, d: str) -> DataFrame:
     """Average order value per customer segment and the lead of the best over the worst."""
-    ds = _tables(spark, d, ["shop_orders", "shop_customers"])
+    ds = _tables(spark, d, ["shop_orders", "shop_customers"], order=False)
     orders = ds["shop_orders"].select("customer_id", (col("unit_price") * col("units_sold")).alias("value"))
     joined = J.lookup_join(orders, ds["shop_customers"].select("customer_id", "segment"),
                            "customer_id", "shop_customers")
@@ -513,16 +513,16 @@ def normality_test(spark: SparkSession, d: str) -> DataFrame:
 
 
 def zscore_anomalies(spark: SparkSession, d: str) -> DataFrame:
-    df = _tables(spark, d, ["viewing_sessions"])["viewing_sessions"]
+    df = _tables(spark, d, ["viewing_sessions"], order=False)["viewing_sessions"]
     return A.zscore_anomalies(df, "minutes_watched", ["session_id", "viewer_id"])
 
 
 def histogram(spark: SparkSession, d: str) -> DataFrame:
-    return A.histogram(spark, _tables(spark, d, ["ad_campaigns"])["ad_campaigns"], "spend")
+    return A.histogram(spark, _tables(spark, d, ["ad_campaigns"], order=False)["ad_campaigns"], "spend")
 
 
 def box_stats(spark: SparkSession, d: str) -> DataFrame:
-    return A.box_stats(_tables(spark, d, ["viewing_sessions"])["viewing_sessions"],
+    return A.box_stats(_tables(spark, d, ["viewing_sessions"], order=False)["viewing_sessions"],
                        "minutes_watched", "genre")
 
 
@@ -535,17 +535,17 @@ def top_correlations(spark: SparkSession, d: str) -> DataFrame:
 
 
 def pair_regression(spark: SparkSession, d: str) -> DataFrame:
-    return A.pair_regression(_tables(spark, d, ["ad_campaigns"])["ad_campaigns"], "spend",
+    return A.pair_regression(_tables(spark, d, ["ad_campaigns"], order=False)["ad_campaigns"], "spend",
                              "conversions")
 
 
 def segment_gap(spark: SparkSession, d: str) -> DataFrame:
-    return A.segment_gap(_tables(spark, d, ["staff_records"])["staff_records"], "salary",
+    return A.segment_gap(_tables(spark, d, ["staff_records"], order=False)["staff_records"], "salary",
                          "department")
 
 
 def category_contribution(spark: SparkSession, d: str) -> DataFrame:
-    return A.category_contribution(_tables(spark, d, ["ad_campaigns"])["ad_campaigns"], "spend",
+    return A.category_contribution(_tables(spark, d, ["ad_campaigns"], order=False)["ad_campaigns"], "spend",
                                    "channel")
 
 

@@ -20,20 +20,27 @@ from tablescout.functions.rules import ORDER_COL
 Dataset = dict  # ordered: table name -> DataFrame
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read one Parquet table, NaN as null, with its stored-order key attached."""
+def read_table(spark: SparkSession, path: str, order: bool = True) -> DataFrame:
+    """Read one Parquet table, NaN as null, with its stored-order key attached.
+
+    Jobs that never look at row order pass ``order=False`` so the scan does
+    not generate row indexes at all.
+    """
     raw = spark.read.parquet(path)
     cols = [null_nan(col(f.name), f.dataType).alias(f.name) for f in raw.schema.fields]
-    order = F.struct(
+    if not order:
+        return raw.select(*cols)
+    key = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.row_index").alias("row"),
     ).alias(ORDER_COL)
-    return raw.select(*cols, order)
+    return raw.select(*cols, key)
 
 
-def read_dataset(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> Dataset:
+def read_dataset(spark: SparkSession, tables_dir: str, names: Sequence[str],
+                 order: bool = True) -> Dataset:
     """Read the named tables from ``<tables_dir>/<name>.parquet``, in the given order."""
-    return {n: read_table(spark, os.path.join(tables_dir, f"{n}.parquet")) for n in names}
+    return {n: read_table(spark, os.path.join(tables_dir, f"{n}.parquet"), order) for n in names}
 
 
 def data_columns(df: DataFrame) -> list[str]:
