@@ -10,6 +10,7 @@ memory does not grow with the number of distinct values.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,14 @@ def _x(c: str):
     return col(c).cast("double")
 
 
+def per_table(frames: dict, build, parallel: int = 4) -> list:
+    """Run ``build(table, df, measures)`` for every table; the small jobs run concurrently."""
+    items = list(frames.items())
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(items) or 1))) as pool:
+        parts = list(pool.map(lambda kv: build(kv[0], kv[1][0], kv[1][1]), items))
+    return [r for part in parts for r in part]
+
+
 def moments(df: DataFrame, measures: list[str]) -> dict[str, dict]:
     """count, mean, sample and population std, min, max, skewness, kurtosis per measure."""
     if not measures:
@@ -105,9 +114,7 @@ def distribution_rows(table: str, df: DataFrame, measures: list[str], exact: boo
 
 def distribution_summary(spark: SparkSession, frames: dict[str, tuple[DataFrame, list[str]]],
                          exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    rows = []
-    for t, (df, measures) in frames.items():
-        rows += distribution_rows(t, df, measures, exact, accuracy)
+    rows = per_table(frames, lambda t, df, ms: distribution_rows(t, df, ms, exact, accuracy))
     return spark.createDataFrame(rows, DIST_SCHEMA)
 
 
@@ -152,9 +159,7 @@ def normality_rows(table: str, df: DataFrame, measures: list[str]) -> list[tuple
 
 
 def normality_test(spark: SparkSession, frames: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
-    rows = []
-    for t, (df, measures) in frames.items():
-        rows += normality_rows(t, df, measures)
+    rows = per_table(frames, normality_rows)
     return spark.createDataFrame(
         rows, "table_name string, measure string, n bigint, statistic double, p_value double, "
               "non_normal boolean")
@@ -253,13 +258,10 @@ def correlation_pairs(df: DataFrame, measures: list[str]) -> dict[tuple[str, str
 
 
 def correlation_matrix(spark: SparkSession, frames: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
-    rows = []
-    for t, (df, ms) in frames.items():
+    def build(t, df, ms):
         pairs = correlation_pairs(df, ms)
-        for a in ms:
-            for b in ms:
-                n, r = pairs[(a, b)]
-                rows.append((t, a, b, n, r))
+        return [(t, a, b, *pairs[(a, b)]) for a in ms for b in ms]
+    rows = per_table(frames, build)
     return spark.createDataFrame(rows, "table_name string, left string, right string, n bigint, "
                                        "r double")
 
@@ -282,10 +284,9 @@ def top_correlation_rows(pairs: dict, measures: list[str], top: int = 5,
 
 
 def top_correlations(spark: SparkSession, frames: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
-    rows = []
-    for t, (df, ms) in frames.items():
-        for r in top_correlation_rows(correlation_pairs(df, ms), ms):
-            rows.append((t, *r))
+    def build(t, df, ms):
+        return [(t, *r) for r in top_correlation_rows(correlation_pairs(df, ms), ms)]
+    rows = per_table(frames, build)
     return spark.createDataFrame(rows, "table_name string, rank int, left string, right string, "
                                        "r double, strength string, direction string")
 
@@ -355,9 +356,7 @@ def variability_rows(table: str, df: DataFrame, measures: list[str]) -> list[tup
 
 
 def variability_rank(spark: SparkSession, frames: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
-    rows = []
-    for t, (df, ms) in frames.items():
-        rows += variability_rows(t, df, ms)
+    rows = per_table(frames, variability_rows)
     return spark.createDataFrame(rows, "table_name string, measure string, mean double, std double, "
                                        "cv double, rank int")
 

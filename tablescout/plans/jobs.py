@@ -551,9 +551,7 @@ def category_contribution(spark: SparkSession, d: str) -> DataFrame:
 
 def anomaly_counts(spark: SparkSession, d: str) -> DataFrame:
     names = ["shop_orders", "ad_campaigns", "property_units", "viewing_sessions", "staff_records"]
-    rows = []
-    for n, (df, ms) in _measure_frames(spark, d, names).items():
-        rows += A.anomaly_count_rows(n, df, ms)
+    rows = A.per_table(_measure_frames(spark, d, names), A.anomaly_count_rows)
     return spark.createDataFrame(rows, "table_name string, measure string, n bigint, mean double, "
                                        "std_pop double, anomalies bigint")
 
