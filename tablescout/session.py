@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -33,15 +34,9 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "tablescout", *parts)
 
 
-def local_session(app: str = "tablescout", cores: str = "*") -> SparkSession:
-    """A local session configured the way the library expects (UTC, AQE, no UI)."""
-    return (SparkSession.builder.master(f"local[{cores}]").appName(app)
-            .config("spark.ui.enabled", "false")
-            .config("spark.ui.showConsoleProgress", "false")
-            .config("spark.sql.session.timeZone", "UTC")
-            .config("spark.sql.adaptive.enabled", "true")
-            .config("spark.sql.shuffle.partitions", "8")
-            .getOrCreate())
+def new_output_path(spark: SparkSession, *parts: str) -> str:
+    """A path under the shared folder that no other run uses."""
+    return output_path(spark, *parts, uuid.uuid4().hex)
 
 
 def _fs(spark: SparkSession, path: str):
