@@ -14,7 +14,7 @@ from tablescout.llm.text import without
 
 #: What ``measure`` finds in a text, all longs.
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            "n_lines", "n_capitals", "n_letters", "n_distinct")
+            "n_lines", "n_capitals", "n_letters", "n_distinct", "n_marked_words")
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 
@@ -25,6 +25,7 @@ def measure(text: Column) -> Column:
     ``word_chars``: code points in words.  ``n_symbols``: characters of ``SYMBOLS``.
     ``n_dup_lines``: lines with a word that equal an earlier line.  ``n_repeat_words``: words
     in windows of five that occur twice or more, first occurrences included.
+    ``n_marked_words``: symbols right before a space.
     """
     @F.pandas_udf(", ".join(f"{m} long" for m in MEASURES))
     def counts(texts: pd.Series) -> pd.DataFrame:
@@ -42,7 +43,8 @@ def _measure(text: str) -> tuple[int, ...]:
     capitals = seen[65:91].sum()
     return (len(words), points - seen[list(b" \t\n\r\x0b\x0c")].sum(), seen[list(SYMBOLS)].sum(),
             len(lines) - len(set(lines)), _repeated(words), len(lines),
-            capitals, capitals + seen[97:123].sum(), len(set(words)))
+            capitals, capitals + seen[97:123].sum(), len(set(words)),
+            sum(data.count(bytes((s, 32))) for s in SYMBOLS))
 
 
 def _repeated(words: list[bytes]) -> int:
@@ -69,29 +71,28 @@ def votes(m: Column) -> dict[str, Column]:
     long_enough = m["n_words"] >= 50
     symbols, capitals = share("n_symbols", "word_chars"), share("n_capitals", "n_letters")
     lines, repeats = share("n_dup_lines", "n_lines"), share("n_repeat_words", "n_words")
-    length, variety = share("word_chars", "n_words"), share("n_distinct", "n_words")
+    marked, variety = share("n_marked_words", "n_words"), share("n_distinct", "n_words")
     return {
         "few_symbols": vote(symbols < 0.005, symbols > 0.05),
+        "plain_word_ends": vote(marked < 0.01, marked > 0.2),
         "few_capitals": vote(capitals < 0.15, capitals > 0.4),
         "own_lines": vote((lines == 0) & (m["n_lines"] >= 3), lines > 0.3),
         "own_phrases": vote((repeats < 0.02) & long_enough, repeats > 0.2),
-        "word_length": vote(length.between(4, 9), (length < 2.5) | (length > 14)),
         "rich_wording": vote((variety > 0.3) & long_enough, (variety < 0.1) & long_enough),
-        "enough_words": vote(long_enough, m["n_words"] < 10),
     }
 
 
 @dataclass(frozen=True)
 class VoteModel:
-    """Log odds of good text: ``prior``, and for each rule what a vote of -1, 0 or 1 adds."""
+    """Log odds of good text: ``prior``, and for each rule what a vote for bad or good adds."""
 
     prior: float
-    weights: dict[str, tuple[float, float, float]]
+    weights: dict[str, tuple[float, float]]
 
     def probability(self, votes: dict[str, Column]) -> Column:
         odds = F.lit(self.prior)
-        for rule, (bad, none, good) in self.weights.items():
-            odds = odds + F.when(votes[rule] < 0, bad).when(votes[rule] > 0, good).otherwise(none)
+        for rule, (bad, good) in self.weights.items():
+            odds = odds + F.when(votes[rule] < 0, bad).when(votes[rule] > 0, good).otherwise(0.0)
         return 1 / (1 + F.exp(-odds))
 
 
@@ -110,16 +111,19 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rules: Sequence[str],
              tolerance: float = 1e-6, most_rounds: int = 500) -> VoteModel:
     """Expectation-maximisation over vote patterns (rows of -1, 0, 1) and their counts.
 
-    Starts from the belief that a text with any bad vote is probably bad.  Every rule starts
-    with one made-up vote of each kind per class, so that no vote is ever proof.  Without
-    rows the prior is even and no vote weighs anything.
+    A rule's accuracy is its share of right votes on good text, and that on bad text; to
+    abstain says nothing, so short texts aren't held to be bad.  Starts from the belief that
+    a text with any bad vote is bad.  Every rule starts with one made-up vote of each
+    kind per class, so that no vote is ever proof, and is taken to be right at least half the
+    time on either class.  Without rows the prior is even and no vote weighs anything.
     """
-    given = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
-    good = np.where((patterns < 0).any(axis=1), 0.1, 0.9)
+    given = np.stack([patterns == v for v in (-1, 1)], axis=2).astype(float)
+    good = np.where((patterns < 0).any(axis=1), 1e-3, 1 - 1e-3)
     for _ in range(most_rounds):
         prior = (counts @ good + 1) / (counts.sum() + 2)
         seen = [np.einsum("p,prv->rv", counts * side, given) + 1 for side in (good, 1 - good)]
-        weights = np.subtract(*(np.log(s / s.sum(axis=1, keepdims=True)) for s in seen))
+        on_good, on_bad = (np.maximum(0.5, s[:, i] / s.sum(axis=1)) for s, i in zip(seen, (1, 0)))
+        weights = np.log(np.stack([(1 - on_good) / on_bad, on_good / (1 - on_bad)], axis=1))
         odds = np.log(prior / (1 - prior)) + np.einsum("prv,rv->p", given, weights)
         last, good = good, 1 / (1 + np.exp(-odds))
         if len(good) == 0 or np.abs(good - last).max() < tolerance:

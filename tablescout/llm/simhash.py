@@ -64,6 +64,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id"))
 
 
+def _signed(bits: int) -> int:
+    """The long that has these 64 bits."""
+    return bits - (bits >> 63 << 64)
+
+
 def fingerprint_links(classes: DataFrame, max_bits: int) -> DataFrame:
     """All pairs ``(a, b)`` of ``rep`` values whose ``fp`` differ in 1 to ``max_bits`` bits.
 
@@ -76,11 +81,11 @@ def fingerprint_links(classes: DataFrame, max_bits: int) -> DataFrame:
     edges = [64 * s // segments for s in range(segments + 1)]
     zeros, ones = [], []
     for s, (lo, hi) in enumerate(zip(edges, edges[1:])):
-        part = F.shiftrightunsigned("fp", lo).bitwiseAND((1 << (hi - lo)) - 1)
-        whole = F.array(F.struct(F.lit(s * 64 + 63).alias("variant"), part.alias("rest")))
-        bits = F.array(*(F.lit(1 << i) for i in range(hi - lo)))
+        part = F.shiftrightunsigned("fp", lo).bitwiseAND(_signed((1 << (hi - lo)) - 1))
+        whole = F.array(F.struct(F.lit(s * 128 + 64).alias("variant"), part.alias("rest")))
+        bits = F.array(*(F.lit(_signed(1 << i)).cast("long") for i in range(hi - lo)))
         left_out = F.transform(bits, lambda m, i: F.struct(
-            (i + s * 64).alias("variant"), part.bitwiseAND(F.bitwise_not(m)).alias("rest"),
+            (i + s * 128).alias("variant"), part.bitwiseAND(F.bitwise_not(m)).alias("rest"),
             (part.bitwiseAND(m) != 0).alias("one")))
         for side, fitting in ((zeros, F.filter(left_out, lambda v: ~v["one"])), (ones, F.filter(left_out, lambda v: v["one"]))):
             side += [whole, F.transform(fitting, lambda v: F.struct(v["variant"].alias("variant"), v["rest"].alias("rest")))]
