@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words whose ids a task remembers; at the bound it starts afresh.
 REMEMBERED = 300_000
+#: Texts whose ids a task holds at a time.
+PART = 500
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -129,30 +131,26 @@ def _words(text: str) -> list[str]:
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of a piece: join the neighbours of lowest rank, the leftmost first, while any fit.
 
-    Parts form a linked list by their first byte, and a heap holds the possible joins.  An
-    entry is stale if the bytes at its place no longer have its rank.
+    Parts form a linked list by their first byte, and a heap holds the possible joins with
+    where they end.  An entry is stale if the two parts at its place no longer end there.
     """
-    n = len(piece)
+    n, rank = len(piece), ranks.get
+    ids = [ranks[piece[i:i + 1]] for i in range(n)]
     after, before = list(range(1, n + 2)), list(range(-1, n))
-    heap = [(r, i) for i in range(n - 1) if (r := ranks.get(piece[i:i + 2])) is not None]
+    heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank(piece[i:i + 2])) is not None]
     heapify(heap)
     while heap:
-        rank, i = heappop(heap)
+        joined, i, end = heappop(heap)
         middle = after[i]
-        if not 0 < middle < n or ranks.get(piece[i:after[middle]]) != rank:
+        if not middle or middle >= n or after[middle] != end:
             continue
-        end = after[i] = after[middle]
-        after[middle] = 0
-        before[end] = i
-        if end < n and (r := ranks.get(piece[i:after[end]])) is not None:
-            heappush(heap, (r, i))
-        if i and (r := ranks.get(piece[before[i]:end])) is not None:
-            heappush(heap, (r, before[i]))
-    ids, i = [], 0
-    while i < n:
-        ids.append(ranks[piece[i:after[i]]])
-        i = after[i]
-    return ids
+        ids[i], ids[middle] = joined, -1
+        after[i], after[middle], before[end] = end, 0, i
+        if end < n and (r := rank(piece[i:after[end]])) is not None:
+            heappush(heap, (r, i, after[end]))
+        if i and (r := rank(piece[before[i]:end])) is not None:
+            heappush(heap, (r, before[i], end))
+    return [t for t in ids if t >= 0]
 
 
 def encode(text: Column, codec: Codec) -> Column:
@@ -165,11 +163,9 @@ def encode(text: Column, codec: Codec) -> Column:
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ranks, known = {t: i for i, t in enumerate(codec.tokens)}, {}
         for texts in batches:
-            for_part = []
-            for start in range(0, len(texts), 500):
-                part = [t or "" for t in texts.iloc[start:start + 500]]
-                for_part += codec.encode_batch(part, known, ranks)
-            yield pd.Series(for_part, dtype=object)
+            for start in range(0, len(texts), PART):
+                part = [t or "" for t in texts.iloc[start:start + PART]]
+                yield pd.Series(codec.encode_batch(part, known, ranks), dtype=object)
 
     return encoded(text)
 
