@@ -21,6 +21,10 @@ from tablescout.operators.profile import ColumnInfo
 from tablescout.sources.tables import data_columns
 
 
+#: Standard error of a count sketched with 2^16 registers, and the error allowed for an overlap.
+SKETCH_ERROR, MOST_ERROR = 0.0041, 0.03
+
+
 @dataclass
 class Relationship:
     rank: int
@@ -93,18 +97,21 @@ def overlaps(tables: dict[str, DataFrame], cols: set[tuple[str, str]],
 def _sketched_overlaps(tables, values):
     """Overlap from HyperLogLog unions: |A and B| = |A| + |B| - |A or B|.
 
-    Sketches are merged map-side, so no value is shuffled.
+    Sketches are merged map-side, so no value is shuffled.  A small overlap of large columns
+    drowns in their errors; where that can exceed the error allowed, values are compared.
     """
     sk = values.groupBy("t", "c").agg(F.hll_sketch_agg(F.col("v"), F.lit(16)).alias("s"))
     left = sk.select(F.col("t").alias("lt"), "c", F.col("s").alias("ls"))
     right = sk.select(F.col("t").alias("rt"), "c", F.col("s").alias("rs"))
     both = left.join(right, "c").where(F.col("lt") < F.col("rt")).select(
-        "lt", "rt", "c",
-        (F.hll_sketch_estimate("ls") + F.hll_sketch_estimate("rs")
-         - F.hll_sketch_estimate(F.hll_union("ls", "rs"))).alias("ov"))
+        "lt", "rt", "c", F.hll_sketch_estimate(F.hll_union("ls", "rs")).alias("either"),
+        (F.hll_sketch_estimate("ls") + F.hll_sketch_estimate("rs")).alias("sum")).collect()
     names = list(tables)
-    return {(names[r["lt"]], names[r["rt"]], r["c"]): max(int(r["ov"]), 0)
-            for r in both.collect()}
+    found = {(names[r["lt"]], names[r["rt"]], r["c"]): max(r["sum"] - r["either"], 0) for r in both}
+    unsure = {(names[r["lt"]], names[r["rt"]], r["c"]) for r in both
+              if SKETCH_ERROR * (r["sum"] + r["either"]) > MOST_ERROR * (r["sum"] - r["either"])}
+    exact = overlaps(tables, {(t, c) for a, b, c in unsure for t in (a, b)})
+    return found | {pair: exact.get(pair, 0) for pair in unsure}
 
 
 def infer_relationships(tables: dict[str, DataFrame], infos: list[ColumnInfo],
@@ -142,9 +149,11 @@ def relationships_frame(spark: SparkSession, rels: list[Relationship]) -> DataFr
 
 
 def lookup_join(left: DataFrame, right: DataFrame, key: str, right_name: str,
-                null_safe: bool = False) -> DataFrame:
+                null_safe: bool = False, left_key: str | None = None) -> DataFrame:
     """Left equi-join on one key; clashing right columns are prefixed with the right table's name.
 
+    ``left_key`` names the key on the left where it differs.
+
     Repeated right keys multiply left rows; a null key matches nothing unless
     ``null_safe``.  The planner broadcasts the right side only when its
     measured size is under the broadcast threshold; otherwise it shuffles,
@@ -154,7 +163,8 @@ def lookup_join(left: DataFrame, right: DataFrame, key: str, right_name: str,
     right_cols = [c for c in data_columns(right) if c != key]
     renamed = {c: (f"{right_name}_{c}" if c in left_cols else c) for c in right_cols}
     r = right.select(col(key).alias("__rkey"), *[col(c).alias(renamed[c]) for c in right_cols])
-    cond = (col(key).eqNullSafe(F.col("__rkey")) if null_safe else col(key) == F.col("__rkey"))
+    own = col(left_key or key)
+    cond = own.eqNullSafe(F.col("__rkey")) if null_safe else own == F.col("__rkey")
     out_cols = [col(c) for c in left.columns if c != rules.ORDER_COL] + \
                [F.col(f"`{renamed[c]}`") for c in right_cols]
     if rules.ORDER_COL in left.columns:
@@ -179,11 +189,13 @@ def integrate_tables(tables: dict[str, DataFrame], infos: list[ColumnInfo],
 
     Passes repeat until no table is added.  An incoming table whose key
     repeats would multiply rows, so that edge is logged as skipped unless
-    ``allow_fanout``.
+    ``allow_fanout``.  ``names`` knows under which name each table's columns
+    went into the joined frame, as a later join may need one that was prefixed.
     """
     by_key = {(i.table_name, i.column_name): i for i in infos}
     joined = {primary}
     frame = tables[primary]
+    names = {(primary, c): c for c in data_columns(frame)}
     rows = frame.count()
     log: list[JoinStep] = []
     seen: set[int] = set()
@@ -200,9 +212,14 @@ def integrate_tables(tables: dict[str, DataFrame], infos: list[ColumnInfo],
             info = by_key[(incoming, r.column_name)]
             seen.add(idx)
             if info.distinct == info.non_null or allow_fanout:
-                frame = lookup_join(frame, tables[incoming], r.column_name, incoming)
+                key = names[base, r.column_name]
+                taken = set(data_columns(frame))
+                names |= {(incoming, c): f"{incoming}_{c}" if c in taken else c
+                          for c in data_columns(tables[incoming])} | {(incoming, r.column_name): key}
+                frame = lookup_join(frame, tables[incoming], r.column_name, incoming, left_key=key)
                 joined.add(incoming)
-                rows = frame.count()
+                if info.distinct != info.non_null:  # a unique key keeps the number of rows
+                    rows = frame.count()
                 log.append(JoinStep(len(log) + 1, base, incoming, r.column_name, "joined", rows))
                 added = True
             else:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescout.functions.exprs import col
+from tablescout.functions.quantiles import column_quantiles
 
 MIN_ROWS = 20
 MIN_MEASURES = 2
@@ -19,12 +20,8 @@ def choose_k(n: int) -> int:
 
 def standardized_features(df: DataFrame, measures: list[str]) -> DataFrame:
     """Median-filled, mean/population-std scaled measures (a constant measure gives 0)."""
-    aggs = []
-    for i, m in enumerate(measures):
-        x = col(m).cast("double")
-        aggs += [F.median(x).alias(f"m{i}")]
-    med = df.agg(*aggs).collect()[0]
-    filled = [F.coalesce(col(m).cast("double"), F.lit(med[f"m{i}"])).alias(f"f{i}")
+    med = column_quantiles(df, measures, [0.5])
+    filled = [F.coalesce(col(m).cast("double"), F.lit(med[m][0])).alias(f"f{i}")
               for i, m in enumerate(measures)]
     base = df.select("*", *filled)
     stats = base.agg(*[F.avg(f"f{i}").alias(f"a{i}") for i in range(len(measures))],
@@ -43,7 +40,8 @@ def assign_segments(df: DataFrame, measures: list[str], starts: int = 10,
 
     Segment ids are renumbered by the first coordinate of their centroid so
     that runs are comparable.  With fewer than 2 measures or 20 rows every
-    ``segment_id`` is null.
+    ``segment_id`` is null.  Each run goes on until no centre moves, so that every row ends
+    up with the nearest one.
     """
     n = df.count()
     if len(measures) < MIN_MEASURES or n < MIN_ROWS:
@@ -54,7 +52,7 @@ def assign_segments(df: DataFrame, measures: list[str], starts: int = 10,
     vec = VectorAssembler(inputCols=zs, outputCol="__features").transform(feats).persist()
     best, best_cost = None, None
     for s in range(starts):
-        model = KMeans(k=k, seed=seed + s, featuresCol="__features", maxIter=50, tol=1e-6).fit(vec)
+        model = KMeans(k=k, seed=seed + s, featuresCol="__features", maxIter=1000, tol=0.0).fit(vec)
         cost = model.summary.trainingCost
         if best_cost is None or cost < best_cost:
             best, best_cost = model, cost

@@ -50,18 +50,23 @@ def _offsets(indexed: DataFrame) -> DataFrame:
 
 
 def ordinal_sums(df: DataFrame, date: str, measure: str, group: str | None = None) -> DataFrame:
-    """Per group: n, sum y, sum y^2, sum x*y with x the 0-based rank in (date, stored order)."""
-    per = _offsets(_sorted_with_index(_series(df, date, measure, group)))
+    """Per group: n, mean, whether all y are equal, the last y, and sums for a regression.
+
+    The sums are of y, y^2 and x*y with x the 0-based rank in (date, stored order) and y taken
+    from its group's mean, so that they keep their precision whatever the measure's scale.
+    """
+    series = _series(df, date, measure, group)
+    level = series.groupBy("g").agg(
+        F.avg("y").alias("mean"), (F.min("y") == F.max("y")).alias("constant"),
+        F.max_by("y", F.struct("d", "o")).alias("last")).withColumnRenamed("g", "lg")
+    same = F.col("g").eqNullSafe(F.col("lg"))
+    centred = series.join(level, same).select("g", "d", "o", (F.col("y") - F.col("mean")).alias("y"))
+    per = _offsets(_sorted_with_index(centred))
     sxy = F.col("sly") - F.col("base") * F.col("sy") + F.col("off") * F.col("sy")
-    return per.groupBy("g").agg(
+    sums = per.groupBy("g").agg(
         F.sum("c").alias("n"), F.sum("sy").alias("sy"), F.sum("syy").alias("syy"),
         F.sum(sxy).alias("sxy"))
-
-
-def _last_values(df: DataFrame, date: str, measure: str, group: str | None) -> dict:
-    s = _series(df, date, measure, group)
-    rows = s.groupBy("g").agg(F.max_by("y", F.struct("d", "o")).alias("last")).collect()
-    return {r["g"]: r["last"] for r in rows}
+    return sums.join(level, same).drop("lg")
 
 
 def p_value_two_sided(r: float, n: int) -> float:
@@ -105,23 +110,24 @@ def _reg_inc_beta(a: float, b: float, x: float) -> float:
     return front * (f - 1.0) / a
 
 
-def trend_from_sums(n: int, sy: float, syy: float, sxy: float, last: float | None) -> tuple:
-    """Least squares of y on x = 0..n-1, with labels (one trend row)."""
+def trend_from_sums(n: int, mean: float | None, constant: bool, sy: float, syy: float, sxy: float,
+                    last: float | None) -> tuple:
+    """Least squares of y on x = 0..n-1, with labels (one trend row).
+
+    The sums are of y less its ``mean``.  A constant series has slope 0 and is stable.
+    """
     if n < 3:
-        return (n, 0.0, None if n == 0 else (sy / n), 0.0, 1.0, "insufficient", 0.0, "unknown",
+        return (n, 0.0, mean, 0.0, 1.0, "insufficient", 0.0, "unknown",
                 float(last) if last is not None else 0.0)
-    sx = n * (n - 1) / 2.0
-    sxx = (n - 1) * n * (2 * n - 1) / 6.0
-    cxx = sxx - sx * sx / n
-    cxy = sxy - sx * sy / n
-    cyy = max(syy - sy * sy / n, 0.0)
+    middle = (n - 1) / 2
+    cxx = n * (n * n - 1) / 12
+    cxy = 0.0 if constant else sxy - middle * sy
+    cyy = 0.0 if constant else max(syy - sy * sy / n, 0.0)
     slope = cxy / cxx
-    intercept = (sy - slope * sx) / n
-    r = cxy / math.sqrt(cxx * cyy) if cyy > 1e-12 * max(syy, 1.0) else None
-    r = 0.0 if r is None else max(-1.0, min(1.0, r))
+    intercept = mean - slope * middle
+    r = max(-1.0, min(1.0, cxy / math.sqrt(cxx) / math.sqrt(cyy))) if cyy else 0.0
     p = p_value_two_sided(r, n)
     label = "stable" if abs(r) < 0.3 else ("growing" if slope > 0 else "declining")
-    mean = sy / n
     std_pop = math.sqrt(cyy / n)
     vol = 0.0 if mean == 0 else std_pop / mean
     vlabel = "high" if vol > 0.3 else ("moderate" if vol > 0.15 else "low")
@@ -130,20 +136,13 @@ def trend_from_sums(n: int, sy: float, syy: float, sxy: float, last: float | Non
 
 def trend_rows(df: DataFrame, date: str, measure: str, group: str | None = None) -> dict:
     """Trend per group (key None when ungrouped)."""
-    sums = {r["g"]: r for r in ordinal_sums(df, date, measure, group).collect()}
-    last = _last_values(df, date, measure, group)
-    if not group and None not in sums:
-        sums[None] = {"n": 0, "sy": 0.0, "syy": 0.0, "sxy": 0.0}
-    return {g: trend_from_sums(int(r["n"]), float(r["sy"] or 0), float(r["syy"] or 0),
-                               float(r["sxy"] or 0), last.get(g))
-            for g, r in sums.items()}
+    found = {r["g"]: trend_from_sums(r["n"], r["mean"], r["constant"], r["sy"], r["syy"], r["sxy"], r["last"])
+             for r in ordinal_sums(df, date, measure, group).collect()}
+    return found or ({} if group else {None: trend_from_sums(0, None, True, 0.0, 0.0, 0.0, None)})
 
 
 def trend(spark: SparkSession, df: DataFrame, date: str, measure: str) -> DataFrame:
-    row = trend_rows(df, date, measure)[None]
-    if row[0] == 0:
-        row = (0, 0.0, None, 0.0, 1.0, "insufficient", 0.0, "unknown", 0.0)
-    return spark.createDataFrame([row], TREND_SCHEMA)
+    return spark.createDataFrame([trend_rows(df, date, measure)[None]], TREND_SCHEMA)
 
 
 def trend_by_category(spark: SparkSession, df: DataFrame, date: str, measure: str,
@@ -227,5 +226,5 @@ def stored_positions(df: DataFrame, out: str = "__pos") -> DataFrame:
                                                       F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("__off", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    return (df.join(F.broadcast(files.select("__file", "__off")), o["file"] == F.col("__file"))
+    return (df.join(files.select("__file", "__off"), o["file"] == F.col("__file"))
             .withColumn(out, (F.col("__off") + o["row"]).cast("long")).drop("__file", "__off"))

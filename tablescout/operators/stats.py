@@ -2,9 +2,7 @@
 
 Each operator is one or two aggregates: moments, quantiles and counts of many
 measures are computed together, and per-row tests (z-scores, fences) use
-scalars broadcast from those aggregates as literals.  Exact quantiles use
-``percentile``; the approximate variants use ``percentile_approx``, whose
-memory does not grow with the number of distinct values.
+scalars broadcast from those aggregates as literals.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from pyspark.sql import types as T
 
 from tablescout.functions import rules
 from tablescout.functions.exprs import adjusted_skew, col, safe_corr
+from tablescout.functions.quantiles import column_quantiles, grouped_quantiles
 
 DIST_SCHEMA = ("table_name string, measure string, count bigint, mean double, std double, "
                "min double, q1 double, median double, q3 double, max double, iqr double, "
@@ -72,16 +71,7 @@ def anomaly_counts_for(df: DataFrame, mom: dict[str, dict],
     return {m: got.get(m, 0) for m in mom}
 
 
-def quartiles(df: DataFrame, measures: list[str], exact: bool = True,
-              accuracy: int = 10000) -> dict[str, tuple]:
-    if not measures:
-        return {}
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    aggs = [(F.percentile(_x(m), probs) if exact else F.percentile_approx(_x(m), probs, accuracy))
-            .alias(f"q{i}") for i, m in enumerate(measures)]
-    row = df.agg(*aggs).collect()[0]
-    return {m: tuple(row[f"q{i}"]) if row[f"q{i}"] is not None else (None, None, None)
-            for i, m in enumerate(measures)}
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def _labels(mean, median, skew, iqr, anomalies):
@@ -96,10 +86,10 @@ def _labels(mean, median, skew, iqr, anomalies):
     return shape, spread, centre, level
 
 
-def distribution_rows(table: str, df: DataFrame, measures: list[str], exact: bool = True,
-                      accuracy: int = 10000) -> list[tuple]:
+def distribution_rows(table: str, df: DataFrame, measures: list[str]) -> list[tuple]:
+    """Moments, quartiles, anomaly count and labels of each measure of one table."""
     mom = moments(df, measures)
-    qs = quartiles(df, measures, exact, accuracy)
+    qs = column_quantiles(df, measures, QUARTILES)
     anomalies = anomaly_counts_for(df, mom)
     rows = []
     for m in measures:
@@ -112,34 +102,41 @@ def distribution_rows(table: str, df: DataFrame, measures: list[str], exact: boo
     return rows
 
 
-def distribution_summary(spark: SparkSession, frames: dict[str, tuple[DataFrame, list[str]]],
-                         exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    rows = per_table(frames, lambda t, df, ms: distribution_rows(t, df, ms, exact, accuracy))
-    return spark.createDataFrame(rows, DIST_SCHEMA)
-
-
-def dagostino_k2(n: float, g: float, b: float) -> tuple[float, float]:
-    """D'Agostino-Pearson omnibus statistic and its chi-square(2) p-value."""
-    y = g * math.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)
-             / ((n - 2) * (n + 5) * (n + 7) * (n + 9)))
-    w2 = -1 + math.sqrt(2 * (beta2 - 1))
-    delta = 1 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    y = 1e-300 if y == 0 else y
-    z1 = delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
-    e = 3.0 * (n - 1) / (n + 1)
-    var = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
-    x = (b - e) / math.sqrt(var)
-    sqrt_beta1 = (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
-                  * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))))
-    a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + math.sqrt(1 + 4.0 / sqrt_beta1 ** 2))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * math.sqrt(2 / (a - 4.0))
-    term2 = math.copysign(abs((1 - 2.0 / a) / denom) ** (1 / 3.0), (1 - 2.0 / a) / denom)
-    z2 = (term1 - term2) / math.sqrt(2 / (9.0 * a))
-    k2 = z1 * z1 + z2 * z2
-    return k2, math.exp(-k2 / 2)
+def distribution_summary(spark: SparkSession, frames: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    return spark.createDataFrame(per_table(frames, distribution_rows), DIST_SCHEMA)
+
+
+def skewness_score(n: float, skewness: float) -> float:
+    """How far a sample's skewness lies from a normal one's, as a standard normal score.
+
+    The skewness of normal samples follows Johnson's S_U curve, which an inverse hyperbolic
+    sine turns into a normal one; its shape comes from the kurtosis of the skewness.
+    """
+    spread = math.sqrt(6 * (n - 2) / ((n + 1) * (n + 3)))
+    tails = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    shape = math.sqrt(2 * tails - 2) - 1
+    return math.asinh(skewness / spread * math.sqrt((shape - 1) / 2)) * math.sqrt(2 / math.log(shape))
+
+
+def kurtosis_score(n: float, kurtosis: float) -> float:
+    """How far a sample's kurtosis lies from a normal one's, as a standard normal score.
+
+    The kurtosis of normal samples is close to a shifted inverse chi-squared variable, whose
+    cube root is nearly normal; its degrees of freedom come from the skewness of the kurtosis.
+    """
+    expected = 3 * (n - 1) / (n + 1)
+    spread = math.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 3) * (n + 5))) / (n + 1)
+    lean = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / lean * (2 / lean + math.hypot(1, 2 / lean))
+    stretch = 1 + (kurtosis - expected) / spread * math.sqrt(2 / (freedom - 4))
+    slack = 2 / (9 * freedom)
+    return (1 - slack - math.cbrt((1 - 2 / freedom) / stretch)) / math.sqrt(slack)
+
+
+def omnibus_normality(n: float, skewness: float, kurtosis: float) -> tuple[float, float]:
+    """D'Agostino and Pearson's statistic and its p-value: both scores squared, two degrees of freedom."""
+    statistic = skewness_score(n, skewness) ** 2 + kurtosis_score(n, kurtosis) ** 2
+    return statistic, math.exp(-statistic / 2)
 
 
 def normality_rows(table: str, df: DataFrame, measures: list[str]) -> list[tuple]:
@@ -153,7 +150,7 @@ def normality_rows(table: str, df: DataFrame, measures: list[str]) -> list[tuple
         if not s["std_pop"]:
             rows.append((table, m, n, None, None, None))
             continue
-        k2, p = dagostino_k2(float(n), s["g"], s["kurt"] + 3.0)
+        k2, p = omnibus_normality(float(n), s["g"], s["kurt"] + 3.0)
         rows.append((table, m, n, k2, p, p < 0.05))
     return rows
 
@@ -203,31 +200,25 @@ def histogram(spark: SparkSession, df: DataFrame, measure: str, bins: int = 30)
             .orderBy("bin"))
 
 
-def box_stats(df: DataFrame, measure: str, category: str, exact: bool = True,
-              accuracy: int = 10000) -> DataFrame:
-    """Quartiles, whiskers and outlier count per category, plus an overall row (category null)."""
+def box_stats(df: DataFrame, measure: str, category: str) -> DataFrame:
+    """Quartiles, whiskers and outlier count per category, plus an overall row (category null).
+
+    Each value counts once for its category and once for the whole; all groupings combine on
+    the map side, so neither the whole nor a large category meets in one task.
+    """
     x = _x(measure)
-    base = df.where(x.isNotNull()).select(col(category).alias("g"), x.alias("x"))
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = F.percentile("x", probs) if exact else F.percentile_approx("x", probs, accuracy)
-    grouped = base.where(F.col("g").isNotNull())
-    overall = base.withColumn("g", F.lit(None).cast("string"))
-    frames = []
-    for part in (grouped, overall):
-        quart = part.groupBy("g").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-        quart = quart.select(F.col("g").alias("qg"), "n", F.col("q")[0].alias("q1"),
-                             F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-        lo_f = F.col("q1") - rules.IQR_FENCE * (F.col("q3") - F.col("q1"))
-        hi_f = F.col("q3") + rules.IQR_FENCE * (F.col("q3") - F.col("q1"))
-        joined = part.join(quart, F.col("g").eqNullSafe(F.col("qg")))
-        stats = joined.groupBy("g", "n", "q1", "median", "q3").agg(
-            F.min(F.when(F.col("x") >= lo_f, F.col("x"))).alias("lower_whisker"),
-            F.max(F.when(F.col("x") <= hi_f, F.col("x"))).alias("upper_whisker"),
-            F.count_if((F.col("x") < lo_f) | (F.col("x") > hi_f)).alias("outliers"))
-        frames.append(stats)
-    out = frames[0].unionByName(frames[1])
-    return out.select(F.col("g").alias(category), "n", "q1", "median", "q3", "lower_whisker",
-                      "upper_whisker", "outliers")
+    groups = F.array_compact(F.array(col(category).cast("string"), F.lit(None).cast("string")))
+    cells = (df.where(x.isNotNull())
+             .select(x.alias("x"), F.explode(F.concat(groups, F.array(F.lit(None).cast("string")))).alias("g")))
+    quart = grouped_quantiles(cells, QUARTILES).select(
+        F.col("g").alias("of"), "n", *(F.col("q")[i].alias(q) for i, q in enumerate(("q1", "median", "q3"))))
+    reach = rules.IQR_FENCE * (F.col("q3") - F.col("q1"))
+    low, high = F.col("x") >= F.col("q1") - reach, F.col("x") <= F.col("q3") + reach
+    return (cells.join(quart, F.col("g").eqNullSafe(F.col("of")))
+            .groupBy(F.col("g").alias(category), "n", "q1", "median", "q3").agg(
+                F.min(F.when(low, F.col("x"))).alias("lower_whisker"),
+                F.max(F.when(high, F.col("x"))).alias("upper_whisker"),
+                F.count_if(~(low & high)).alias("outliers")))
 
 
 def correlation_pairs(df: DataFrame, measures: list[str]) -> dict[tuple[str, str], tuple]:
@@ -326,6 +317,22 @@ def segment_gap(df: DataFrame, measure: str, category: str, count_name: str = "n
                     gap.alias("gap_pct")).orderBy("rank")
 
 
+def leading_groups(df: DataFrame, measure: str, category: str) -> tuple | None:
+    """Best and worst group by mean, best group's mean, gap in percent; only they reach the driver.
+
+    The gap is None for a single group; without any group there is no result.
+    """
+    x = _x(measure)
+    means = (df.where(col(category).isNotNull() & x.isNotNull())
+             .groupBy(col(category).cast("string").alias("g")).agg(F.avg(x).alias("m")))
+    r = means.agg(F.count("*").alias("n"), F.min_by("g", F.struct(-F.col("m"), "g")).alias("top"),
+                  F.max_by("g", F.struct(-F.col("m"), "g")).alias("bottom"), F.max("m").alias("high"), F.min("m").alias("low")).first()
+    if not r["n"]:
+        return None
+    gap = 100.0 * (r["high"] - r["low"]) / max(abs(r["low"]), 1.0) if r["n"] > 1 else None
+    return r["top"], r["bottom"], r["high"], gap
+
+
 def category_contribution(df: DataFrame, measure: str, category: str) -> DataFrame:
     """Total per category with its share of the grand total; top and bottom marked."""
     x = _x(measure)

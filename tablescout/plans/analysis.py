@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescout.functions import rules
 from tablescout.operators import clean as C
 from tablescout.operators import domain as D
 from tablescout.operators import findings as N
@@ -148,6 +147,3 @@ def auto_eda_run(spark: SparkSession, lines: DataFrame, cells: DataFrame, lexico
     return spark.createDataFrame([(i + 1, n, k) for i, (n, k) in enumerate(written)],
                                  "position int, output string, rows bigint")
 
-
-def drop_order(df: DataFrame) -> DataFrame:
-    return df.drop(rules.ORDER_COL)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablescout.functions import rules
 from tablescout.functions.exprs import col, date_from_text, number_from_text
+from tablescout.functions.quantiles import column_quantiles
 from tablescout.operators import clean as C
 from tablescout.operators import domain as D
 from tablescout.operators import findings as N
@@ -24,7 +25,7 @@ from tablescout.operators import relate as J
 from tablescout.operators import segment as M
 from tablescout.operators import series as W
 from tablescout.operators import stats as A
-from tablescout.session import output_path
+from tablescout.session import input_stamp, output_path
 from tablescout.sources import uploads as U
 from tablescout.sources.tables import data_columns, read_dataset, read_table
 
@@ -52,6 +53,12 @@ def _lexicon(spark, d):
     return D.load_lexicon(read_table(spark, os.path.join(d, "domain_lexicon.parquet")))
 
 
+def _run_key(spark, job, d, names):
+    """Names a run after its job and the state of its input files, so changed data start anew."""
+    from tablescout.plans import analysis
+    return analysis.run_key(job, input_stamp(spark, *(os.path.join(d, f"{n}.parquet") for n in names)))
+
+
 def _uploads(spark, d):
     return (U.read_lines(spark, os.path.join(d, "upload_lines.parquet")),
             U.read_cells(spark, os.path.join(d, "sheet_cells.parquet")))
@@ -298,9 +305,9 @@ def impute_mode(spark: SparkSession, d: str) -> DataFrame:
                                        "filled bigint")
 
 
-def _cleaned(spark, d, names, exact=True, track=False):
+def _cleaned(spark, d, names):
     ds, infos = _profiled(spark, d, names)
-    return C.clean_tables(ds, infos, exact=exact, track_changes=track)
+    return C.clean_tables(ds, infos)
 
 
 def retained_nulls(spark: SparkSession, d: str) -> DataFrame:
@@ -312,25 +319,23 @@ def retained_nulls(spark: SparkSession, d: str) -> DataFrame:
                                        "reason string")
 
 
-def _outlier_rows(spark, d, exact):
+def iqr_outliers(spark: SparkSession, d: str) -> DataFrame:
+    """Cells outside the interquartile fences per numeric column, and per table."""
     names = ["shop_orders", "ad_campaigns", "property_units", "viewing_sessions"]
     ds = _tables(spark, d, names)
     rows = []
     for n in names:
         fr = C.Frame(n, ds[n])
-        found = C.iqr_outliers(fr.df, fr.numeric_columns(), exact=exact)
+        found = C.iqr_outliers(fr.df, fr.numeric_columns())
         rows += [(n, c, q1, q3, k) for c, q1, q3, k in found]
         rows.append((n, None, None, None, sum(k for *_, k in found)))
     return spark.createDataFrame(rows, "table_name string, column_name string, q1 double, q3 double, "
                                        "outliers bigint")
 
 
-def iqr_outliers(spark: SparkSession, d: str) -> DataFrame:
-    return _outlier_rows(spark, d, True)
-
-
 def approx_iqr_outliers(spark: SparkSession, d: str) -> DataFrame:
-    return _outlier_rows(spark, d, False)
+    """Outlier counts for large tables.  Its quartiles are exact: sketches only bracket them."""
+    return iqr_outliers(spark, d)
 
 
 def clean_table(spark: SparkSession, d: str) -> DataFrame:
@@ -472,9 +477,9 @@ def kpi_rank(spark: SparkSession, d: str) -> DataFrame:
     if n < 2 or not ms:
         return spark.createDataFrame([], "rank int, measure string, score double, mean double, "
                                          "change_pct double")
-    med = df.agg(*[F.median(col(m).cast("double")).alias(f"m{i}") for i, m in enumerate(ms)]).collect()[0]
+    med = column_quantiles(df, ms, [0.5])
     pos = W.stored_positions(df, "__x")
-    filled = {m: F.coalesce(col(m).cast("double"), F.lit(med[f"m{i}"])) for i, m in enumerate(ms)}
+    filled = {m: F.coalesce(col(m).cast("double"), F.lit(med[m][0])) for m in ms}
     o = col(rules.ORDER_COL)
     aggs = []
     for i, m in enumerate(ms):
@@ -503,8 +508,8 @@ def distribution_summary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_distribution_summary(spark: SparkSession, d: str) -> DataFrame:
-    return A.distribution_summary(spark, _measure_frames(spark, d, ["viewing_sessions", "ad_campaigns"]),
-                                  exact=False, accuracy=100000)
+    """Distributions for large tables.  Quartiles are exact: sketches only bracket them."""
+    return distribution_summary(spark, d)
 
 
 def normality_test(spark: SparkSession, d: str) -> DataFrame:
@@ -669,7 +674,7 @@ def analyze_dataset(spark: SparkSession, d: str) -> DataFrame:
     """Raw tables to one analysis-ready table (written), returned with its rows."""
     from tablescout.plans import analysis
     a = analysis.analyze_tables(spark, _tables(spark, d, BUSINESS_TABLES),
-                                analysis.run_key("analyze_dataset", d))
+                                _run_key(spark, "analyze_dataset", d, BUSINESS_TABLES))
     return a.joined.drop(rules.ORDER_COL)
 
 
@@ -677,7 +682,7 @@ def executive_summary(spark: SparkSession, d: str) -> DataFrame:
     from tablescout.plans import analysis
     names = ["shop_orders", "shop_customers"]
     a = analysis.analyze_tables(spark, _tables(spark, d, names),
-                                analysis.run_key("executive_summary", d))
+                                _run_key(spark, "executive_summary", d, names))
     return analysis.executive_summary(spark, a, _lexicon(spark, d))
 
 
@@ -719,7 +724,7 @@ def auto_eda_run(spark: SparkSession, d: str) -> DataFrame:
     """The whole run from uploaded files; every output written, resumable after a stop."""
     from tablescout.plans import analysis
     lines, cells = _uploads(spark, d)
-    workdir = output_path(spark, "auto_eda_run", analysis.run_key("auto_eda_run", d))
+    workdir = output_path(spark, "auto_eda_run", _run_key(spark, "auto_eda_run", d, ["upload_lines", "sheet_cells", "domain_lexicon"]))
     return analysis.auto_eda_run(spark, lines, cells, _lexicon(spark, d), workdir)
 
 
@@ -753,7 +758,7 @@ def stream_column_profile(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_anomaly_alerts(spark: SparkSession, d: str) -> DataFrame:
     from tablescout.streaming import common, incremental
-    rows = common.table_stream(spark, d, "viewing_sessions")
+    rows = common.table_stream(spark, d, "viewing_sessions", files_per_batch=None)
     return incremental.anomaly_alerts(spark, rows, _stream_dir(spark, "stream_anomaly_alerts", d))
 
 

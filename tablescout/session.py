@@ -57,3 +57,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, such as a table written in parts."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def input_stamp(spark: SparkSession, *paths: str) -> str:
+    """Names, sizes and times of all files of some tables; it changes whenever their data does."""
+    seen = []
+    for path in paths:
+        p, fs = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return "|".join(sorted(seen))

@@ -15,20 +15,15 @@ from pyspark.sql import functions as F
 
 from tablescout.streaming.common import latest_per_key, run_to_end, write_batch
 
-# Sessions arrive at most three days after they start; a four-day watermark
-# therefore never drops a row while still letting old days leave the state.
-LATE_ARRIVAL = "4 days"
-
 
 def daily_totals(spark: SparkSession, sessions: DataFrame, out: str) -> DataFrame:
-    """Sessions and minutes per (day, genre) as rows arrive; returns the final table."""
-    # Event time must be a zoned timestamp; the session time zone keeps the wall clock.
-    events = sessions.withColumn("__event", F.col("session_start").cast("timestamp"))
-    grouped = (events.withWatermark("__event", LATE_ARRIVAL)
-               .groupBy(F.window("__event", "1 day").alias("w"), "genre")
+    """Sessions and minutes per (day, genre) as rows arrive; returns the final table.
+
+    There is no watermark, so a row counts however late it comes; the state is one row per
+    day and genre.
+    """
+    updates = (sessions.groupBy(F.to_date("session_start").alias("day"), "genre")
                .agg(F.count(F.lit(1)).alias("sessions"), F.sum("minutes_watched").alias("minutes")))
-    updates = grouped.select(F.to_date(F.col("w.start")).alias("day"), "genre", "sessions",
-                             "minutes")
     root = os.path.join(out, "updates")
 
     def sink(batch: DataFrame, batch_id: int) -> None:

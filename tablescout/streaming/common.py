@@ -13,19 +13,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescout.session import list_names
+from tablescout.session import is_folder, list_names
 
 BATCH_COL = "batch_id"
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
-                 files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one table in ``tables_dir`` (declared schema, no inference)."""
-    schema = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(tables_dir))
+                 files_per_batch: int | None = 1) -> DataFrame:
+    """Stream the Parquet files of one table, stored as a single file or as a folder of them.
+
+    Without ``files_per_batch`` all files that have arrived make one batch.
+    """
+    path = os.path.join(tables_dir, f"{name}.parquet")
+    source = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, path):
+        return source.parquet(path)
+    return source.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:

@@ -1,22 +1,23 @@
-"""Streaming jobs whose state lives in batch-keyed tables in the shared folder.
+"""Streaming jobs over arriving rows: profile, anomaly alerts, order cleaning, upload ingest.
 
-Each micro-batch reads the durable state left by earlier batches (folders
-with a smaller batch id), computes its own contribution, and writes it under
-its batch id.  Replaying a batch after a stop rewrites the same folder from
-the same earlier state, so the results never double-count.
+What has been seen before lives in Spark's state store.  Each micro-batch writes
+its results under its own id, so a batch that is replayed after a stop replaces
+what it wrote and nothing counts twice.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablescout.functions.exprs import col, date_from_text, number_from_text
+from tablescout.functions.exprs import col, date_from_text, is_datetime_type, number_from_text
 from tablescout.operators.profile import ColumnInfo, _value_key
-from tablescout.streaming.common import BATCH_COL, read_batches, run_to_end, write_batch
+from tablescout.session import shared_dir
 from tablescout.sources import uploads as U
+from tablescout.streaming.common import BATCH_COL, latest_per_key, read_batches, run_to_end, write_batch
 
 
 # ---------------------------------------------------------------- column profile
@@ -24,30 +25,25 @@ from tablescout.sources import uploads as U
 def column_profile(spark: SparkSession, rows: DataFrame, table: str, out: str) -> list[ColumnInfo]:
     """Row, null and exact distinct counts per column, maintained batch by batch.
 
-    State: per-batch counts, and the set of distinct (column, value) keys seen
-    so far; a batch adds only keys absent from earlier batches (anti-join).
+    Two queries read the stream: one adds up counts, the other lets each column value pass
+    once, however often it arrives.
     """
-    fields = [f for f in rows.schema.fields]
-    counts_root = os.path.join(out, "counts")
-    keys_root = os.path.join(out, "distinct")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        cells = batch.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("i"), _value_key(col(f.name), f.dataType).alias("v"))
-            for i, f in enumerate(fields)])).alias("x")).select("x.*")
-        counts = batch.agg(F.count(F.lit(1)).alias("rows"),
-                           *[F.count(col(f.name)).alias(f"n{i}") for i, f in enumerate(fields)])
-        write_batch(counts, counts_root, batch_id)
-        fresh = cells.where(F.col("v").isNotNull()).distinct()
-        seen = read_batches(spark, keys_root, "i int, v string", before=batch_id)
-        write_batch(fresh.join(seen.select("i", "v"), ["i", "v"], "left_anti"), keys_root, batch_id)
-
-    run_to_end(rows.writeStream.foreachBatch(sink), os.path.join(out, "checkpoint"))
-    c = spark.read.option("basePath", counts_root).parquet(counts_root).agg(
-        F.sum("rows").alias("rows"), *[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(fields))]
-    ).collect()[0]
-    d = {r["i"]: r["count"] for r in
-         spark.read.option("basePath", keys_root).parquet(keys_root).groupBy("i").count().collect()}
+    fields = rows.schema.fields
+    counts_root, values_root = os.path.join(out, "counts"), os.path.join(out, "values")
+    counts = [F.count(F.lit(1)).alias("rows"), *(F.count(col(f.name)).alias(f"n{i}") for i, f in enumerate(fields))]
+    run_to_end(rows.writeStream.foreachBatch(lambda batch, k: write_batch(batch.agg(*counts), counts_root, k)),
+               os.path.join(out, "counts_checkpoint"))
+    cells = rows.select(F.explode(F.array(*(
+        F.struct(F.lit(i).alias("i"), _value_key(col(f.name), f.dataType).alias("v"))
+        for i, f in enumerate(fields)))).alias("c")).select("c.*").where("v is not null")
+    run_to_end(cells.dropDuplicates(["i", "v"]).writeStream.foreachBatch(
+        lambda batch, k: write_batch(batch.groupBy("i").count(), values_root, k)), os.path.join(out, "values_checkpoint"))
+
+    schema = ", ".join(["rows long", *(f"n{i} long" for i in range(len(fields)))])
+    c = read_batches(spark, counts_root, schema).agg(
+        F.sum("rows").alias("rows"), *(F.sum(f"n{i}").alias(f"n{i}") for i in range(len(fields)))).first()
+    d = {r["i"]: r["d"] for r in read_batches(spark, values_root, "i int, count long")
+         .groupBy("i").agg(F.sum("count").alias("d")).collect()}
     return [ColumnInfo(table, f.name, i + 1, f.dataType.simpleString(), f.dataType,
                        int(c["rows"] or 0), int(c[f"n{i}"] or 0), int(d.get(i, 0)))
             for i, f in enumerate(fields)]
@@ -61,24 +57,19 @@ ALERT_MIN_SEEN = 30
 def _prefix_sums(df: DataFrame, order: list[str], value: str) -> DataFrame:
     """Running count, sum and sum of squares in ``order`` without a single-partition window.
 
-    Rows are range-sorted; each sorted partition gets a bounded window for
-    its local running sums and an offset from the totals of the partitions
-    before it.
+    The range-sorted rows are written once: the partition totals and the rows that they are
+    joined back to must come from the same sort.
     """
-    s = df.orderBy(*order).withColumn("__pid", F.spark_partition_id())
-    per = s.groupBy("__pid").agg(F.count(F.lit(1)).alias("c"), F.sum(value).alias("s"),
-                                 F.sum(F.col(value) * F.col(value)).alias("q"))
+    shared_dir(df.sparkSession)
+    s = df.orderBy(*order).withColumn("__pid", F.spark_partition_id()).checkpoint()
+    square = F.col(value) * F.col(value)
+    per = s.groupBy("__pid").agg(F.count(F.lit(1)).alias("c"), F.sum(value).alias("s"), F.sum(square).alias("q"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offs = per.select("__pid", F.coalesce(F.sum("c").over(before), F.lit(0)).alias("oc"),
-                      F.coalesce(F.sum("s").over(before), F.lit(0.0)).alias("os"),
-                      F.coalesce(F.sum("q").over(before), F.lit(0.0)).alias("oq"))
+    offsets = per.select("__pid", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"o{c}") for c in "csq"))
     w = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = s.select("*", F.count(F.lit(1)).over(w).alias("lc"), F.sum(value).over(w).alias("ls"),
-                     F.sum(F.col(value) * F.col(value)).over(w).alias("lq"))
-    return (local.join(F.broadcast(offs), "__pid")
-            .select(*df.columns, (F.col("oc") + F.col("lc")).alias("run_n"),
-                    (F.col("os") + F.col("ls")).alias("run_s"),
-                    (F.col("oq") + F.col("lq")).alias("run_q")))
+    local = s.select("*", F.count(F.lit(1)).over(w).alias("lc"), F.sum(value).over(w).alias("ls"), F.sum(square).over(w).alias("lq"))
+    return (local.join(offsets, "__pid")
+            .select(*df.columns, *((F.col(f"o{c}") + F.col(f"l{c}")).alias(f"run_{n}") for c, n in zip("csq", "nsq"))))
 
 
 def anomaly_alerts(spark: SparkSession, rows: DataFrame, out: str, value: str = "minutes_watched",
@@ -100,7 +91,7 @@ def anomaly_alerts(spark: SparkSession, rows: DataFrame, out: str, value: str =
         q = F.col("run_q") + F.lit(q0)
         mean = s / n
         var = F.greatest(q / n - mean * mean, F.lit(0.0))
-        z = (F.col("__y") - mean) / F.sqrt(var)
+        z = F.try_divide(F.col("__y") - mean, F.sqrt(var))
         alerts = run.where((n >= ALERT_MIN_SEEN) & (var > 0) & (F.abs(z) > 3)).select(
             *keep, col(value), n.cast("long").alias("seen"), z.alias("z"))
         write_batch(alerts, alerts_root, batch_id)
@@ -133,76 +124,69 @@ def clean_order_row(df: DataFrame) -> DataFrame:
         price.alias("unit_price"), "status", "created_at", closed.alias("closed_at"), "ingested_at")
 
 
-def clean_orders(spark: SparkSession, rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Clean arriving orders; exact repeats (nulls equal) go to quarantine with their copy count.
+def row_fingerprint(fields: list[T.StructField]) -> Column:
+    """SHA-256 of a whole row; equal for equal rows, nulls included.
 
-    Repeats are found by a SHA-256 fingerprint of the whole raw row: first by
-    aggregation inside the batch (a hot group of copies collapses map-side),
-    then by an anti-join against the fingerprints of earlier batches.
+    Dates and times enter as text, since JSON would cut them to milliseconds.
     """
-    fp_root = os.path.join(out, "fingerprints")
-    clean_root = os.path.join(out, "clean")
-    quarantine_root = os.path.join(out, "quarantine")
-    raw_cols = rows.columns
+    return F.sha2(F.to_json(F.struct(*(
+        (col(f.name).cast("string") if is_datetime_type(f.dataType) else col(f.name)).alias(f.name)
+        for f in fields))), 256)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        fp = F.sha2(F.to_json(F.struct(*[col(c) for c in raw_cols])), 256)
-        grouped = (batch.withColumn("__fp", fp)
-                   .groupBy("__fp")
-                   .agg(F.min_by(F.struct(*[col(c) for c in raw_cols]), F.col("ingested_at")).alias("r"),
-                        F.count(F.lit(1)).alias("copies")))
-        seen = read_batches(spark, fp_root, "fp string", before=batch_id)
-        flagged = grouped.join(seen.select(F.col("fp").alias("__fp"), F.lit(True).alias("__seen")),
-                               "__fp", "left")
-        flagged = flagged.withColumn("__seen", F.coalesce("__seen", F.lit(False))).cache()
-        new = flagged.where(~F.col("__seen"))
-        write_batch(clean_order_row(new.select("r.*")), clean_root, batch_id)
-        repeats = flagged.withColumn("copies", F.when(F.col("__seen"), F.col("copies"))
-                                     .otherwise(F.col("copies") - 1)).where(F.col("copies") > 0)
-        write_batch(repeats.select("r.*", "copies"), quarantine_root, batch_id)
-        write_batch(new.select(F.col("__fp").alias("fp")), fp_root, batch_id)
-        flagged.unpersist()
 
-    run_to_end(rows.writeStream.foreachBatch(sink), os.path.join(out, "checkpoint"))
+def clean_orders(spark: SparkSession, rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Clean arriving orders; exact repeats (nulls equal) go to quarantine with their copy count.
+
+    One query lets each distinct row pass once and appends it cleaned.  The other counts the
+    copies of each row and reports those that came again.
+    """
+    clean_root, repeats_root = os.path.join(out, "clean"), os.path.join(out, "repeats")
+    marked = rows.withColumn("__print", row_fingerprint(rows.schema.fields))
+    run_to_end(marked.dropDuplicates(["__print"]).writeStream.foreachBatch(
+        lambda batch, k: write_batch(clean_order_row(batch), clean_root, k)), os.path.join(out, "clean_checkpoint"))
+    copies = marked.groupBy("__print").agg((F.count(F.lit(1)) - 1).alias("copies"), F.first(F.struct(*rows.columns)).alias("r"))
+    run_to_end(copies.where("copies > 0").writeStream.outputMode("update").foreachBatch(
+        lambda batch, k: write_batch(batch, repeats_root, k)), os.path.join(out, "repeats_checkpoint"))
     clean = read_batches(spark, clean_root, "order_id bigint").drop(BATCH_COL)
-    quarantine = read_batches(spark, quarantine_root, "order_id bigint").drop(BATCH_COL)
-    return clean, quarantine
+    schema = f"__print string, copies long, r {rows.schema.simpleString()}"
+    repeats = latest_per_key(read_batches(spark, repeats_root, schema), ["__print"])
+    return clean, repeats.select("r.*", "copies")
 
 
 # ---------------------------------------------------------------- upload ingest
 
 def upload_ingest(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
-    """Parse each text file once, when all its lines have arrived.
+    """Parse each text file when its lines have arrived, and again if more of them follow.
 
-    Lines are staged per batch.  A file is complete when its staged lines
-    run without a gap from line 1 to its highest line number; it is then
-    classified like the batch loader does, and a loaded file's cells are
-    appended once.  Files that are rejected or not tables are recorded with
-    their reason instead.
+    Lines are staged per batch.  A file counts as complete when its staged lines run without
+    a gap from line 1 to the highest; it is then classified like the batch loader does.  That
+    can hold too early, so a file that grows later is parsed anew, and only its newest version
+    counts.  Files that are rejected or not tables are recorded with their reason.
     """
     staged_root = os.path.join(out, "staged")
-    done_root = os.path.join(out, "files")
+    files_root = os.path.join(out, "files")
     cells_root = os.path.join(out, "cells")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("file_name", "line_no", "line_text"), staged_root, batch_id)
         staged = read_batches(spark, staged_root, "file_name string, line_no bigint, line_text string",
-                              before=batch_id + 1).drop(BATCH_COL)
-        done = read_batches(spark, done_root, "source_name string", before=batch_id)
-        shape = staged.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"),
-                                                F.max("line_no").alias("m"))
-        complete = (shape.where(F.col("n") == F.col("m")).select("file_name")
-                    .join(done.select(F.col("source_name").alias("file_name")), "file_name", "left_anti"))
-        ready = staged.join(complete, "file_name", "left_semi")
+                              before=batch_id + 1)
+        shape = staged.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), F.max("line_no").alias("m"),
+                                                F.max(BATCH_COL).alias("newest"))
+        complete = shape.where((F.col("n") == F.col("m")) & (F.col("newest") == batch_id)).select("file_name")
+        ready = staged.drop(BATCH_COL).join(complete, "file_name", "left_semi")
         files = U.text_files(ready).cache()
         write_batch(files.select("source_name", "table_name", "status",
                                  F.when(F.col("status") == "rejected", "more fields than the header")
                                  .when(F.col("status") == "skipped", "not a text table")
                                  .when(F.col("status") == "empty", "no data rows")
-                                 .alias("reason")), done_root, batch_id)
+                                 .alias("reason")), files_root, batch_id)
         write_batch(U.text_cells(ready, files), cells_root, batch_id)
         files.unpersist()
 
     run_to_end(lines.writeStream.foreachBatch(sink), os.path.join(out, "checkpoint"))
-    return read_batches(spark, cells_root, "table_name string").drop(BATCH_COL)
-
+    versions = read_batches(spark, files_root, "source_name string, table_name string, status string, reason string")
+    newest = latest_per_key(versions.withColumn("version", F.col(BATCH_COL)), ["source_name"]).where("status = 'loaded'")
+    cells = read_batches(spark, cells_root, "table_name string")
+    current = newest.select("table_name", F.col("version").alias(BATCH_COL))
+    return cells.join(current, ["table_name", BATCH_COL], "left_semi").drop(BATCH_COL)

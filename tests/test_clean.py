@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from tablescout.functions.quantiles import column_modes
 from tablescout.operators import clean as C
 from tablescout.operators import profile as P
 from tablescout.sources.tables import with_order
@@ -70,7 +71,7 @@ def test_numeric_fill_picks_median_when_skewed(spark):
 
 def test_mode_breaks_ties_by_smallest_value(spark):
     df = with_order(spark.createDataFrame([("b",), ("b",), ("a",), ("a",), (None,)], "x string"))
-    assert C.mode_plan(df, ["x"]) == {"x": "a"}
+    assert column_modes(df, ["x"]) == {"x": "a"}
 
 
 def test_drop_duplicates_keeps_first_copy(spark):

@@ -1,4 +1,6 @@
-from tablescout.functions.names import base_name_py, unique_names
+from pyspark.sql import functions as F
+
+from tablescout.functions.names import base_name, unique_names
 from tablescout.operators import profile as P
 from tablescout.sources.tables import with_order
 
@@ -7,8 +9,9 @@ def _infos(spark, rows, schema, name="t"):
     return P.profile_columns({name: with_order(spark.createDataFrame(rows, schema))})
 
 
-def test_header_names_are_clean_and_unique():
-    bases = [base_name_py(h) for h in ["Unit Price ($)", "unit-price", "###", "Région"]]
+def test_header_names_are_clean_and_unique(spark):
+    headers = spark.createDataFrame([(i, h) for i, h in enumerate(["Unit Price ($)", "unit-price", "###", "Région"])], "i int, h string")
+    bases = [r["b"] for r in headers.select("i", base_name(F.col("h")).alias("b")).orderBy("i").collect()]
     assert bases == ["unit_price", "unit_price", "unnamed_column", "r_gion"]
     assert unique_names(["a", "a", "a_2"]) == ["a", "a_3", "a_2"]
     assert unique_names(["x", "x", "x"]) == ["x", "x_2", "x_3"]

@@ -56,5 +56,5 @@ def test_normality_rejects_skewed_sample():
     m2 = sum((v - mu) ** 2 for v in sample) / n
     g = sum((v - mu) ** 3 for v in sample) / n / m2 ** 1.5
     b = sum((v - mu) ** 4 for v in sample) / n / m2 ** 2
-    _, p = A.dagostino_k2(n, g, b)
+    _, p = A.omnibus_normality(n, g, b)
     assert p < 0.05
