@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescout.llm.text import without
+from tablescout.llm.text import cut, without
 
 #: Token ids below the vocabulary's words: the start of a text, and any other word.
 START, OTHER = 0, 1
@@ -77,22 +77,27 @@ def fit_models(target: DataFrame, background: DataFrame, vocabulary: int = 2046,
                 pair, n = np.unique(pair_ids(part["text"], ids, size)[0], return_counts=True)
                 yield pd.DataFrame({"wanted": bool(wanted), "pair": pair, "n": n})
 
-    counts = (both.mapInPandas(count, "wanted boolean, pair long, n long")
-              .groupBy("wanted", "pair").agg(F.sum("n").alias("n")).toPandas())
+    counts = cut(both.mapInPandas(count, "wanted boolean, pair long, n long")
+                 .groupBy("wanted", "pair").agg(F.sum("n").alias("n")))
     losses = []
     for wanted in (True, False):
-        own = counts[counts["wanted"] == wanted]
+        own = counts.where(F.col("wanted") == wanted).select("pair", "n").toPandas()
         table = np.zeros(size * size)
-        table[own["pair"].to_numpy(np.int64)] = own["n"].to_numpy(float)
+        table[own["pair"].to_numpy()] = own["n"].to_numpy()
         losses.append(_losses(table.reshape(size, size), smoothing))
     return DomainModels(words, *losses)
 
 
-def _losses(counts: np.ndarray, smoothing: float) -> np.ndarray:
-    single = counts.sum(axis=0)[START + 1:] + 1
-    single = np.concatenate([[0.0], single / single.sum()])  # no text has a start inside
-    given = (counts + smoothing * single) / (counts.sum(axis=1, keepdims=True) + smoothing)
-    return -np.log(np.maximum(given, 1e-300)).astype(np.float32)
+def _losses(table: np.ndarray, smoothing: float) -> np.ndarray:
+    """Turn pair counts into losses, in place, as the driver holds the whole table."""
+    before = table.sum(axis=1, keepdims=True) + smoothing
+    single = table.sum(axis=0) + 1
+    single[START] = 0  # no text has a start inside
+    table += smoothing * single / single.sum()
+    table /= before
+    np.maximum(table, 1e-300, out=table)
+    np.log(table, out=table)
+    return np.negative(table, out=table).astype(np.float32)
 
 
 def score(docs: DataFrame, models: DomainModels, text_col: str = "text") -> DataFrame:
