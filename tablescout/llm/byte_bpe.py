@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 #: The split pattern that belongs to the rank files: contractions, words, numbers, other
 #: characters, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words whose ids a task remembers; at the bound it starts afresh.
-REMEMBERED = 300_000
+#: Distinct matches of the split pattern whose ids a task remembers, and the longest that it
+#: keeps.  At the bound it starts afresh.
+REMEMBERED, LONGEST_KEPT = 400_000, 64
 #: Texts whose ids a task holds at a time.
 PART = 500
 
@@ -91,41 +94,30 @@ class Codec:
         self.id_at[self.whole.slots(tokens)] = np.arange(len(tokens))
 
     def encode_batch(self, texts: list[str], known: dict[str, bytes], ranks: dict[bytes, int]) -> list[bytes]:
-        """Packed ids of each text.  ``known`` remembers words over batches.
-
-        A text is cut before each space that follows a character other than white space:
-        there the split pattern always starts a new match, so equal words get equal ids.
-        """
-        words = [_words(t) for t in texts]
+        """Packed ids of each text.  ``known`` remembers matches of the split pattern over batches."""
+        pieces = [SPLITTER.findall(t) for t in texts]
         if len(known) > REMEMBERED:
             known.clear()
-        new = list({w for ws in words for w in ws if w not in known})
-        pieces = [[p.encode("utf-8", "replace") for p in SPLITTER.findall(w)] for w in new]
-        distinct = list({p for ps in pieces for p in ps})
-        ids = {}
-        for piece, token in zip(distinct, self.id_at[self.whole.slots(distinct)].tolist() if distinct else ()):
-            ids[piece] = _pack([token] if self.tokens[token] == piece else merge(piece, ranks))
-        for word, ps in zip(new, pieces):
-            known[word] = b"".join(map(ids.__getitem__, ps))
-        return [b"".join(map(known.__getitem__, ws)) for ws in words]
+        new = list(set(chain.from_iterable(pieces)).difference(known))
+        coded = [p.encode("utf-8", "replace") for p in new]
+        tokens = self.id_at[self.whole.slots(coded)].tolist() if coded else ()
+        for piece, data, token in zip(new, coded, tokens):
+            known[piece] = _pack([token] if self.tokens[token] == data else merge(data, ranks))
+        packed = [b"".join(map(known.__getitem__, ps)) for ps in pieces]
+        for piece in new:
+            if len(piece) > LONGEST_KEPT:
+                del known[piece]
+        return packed
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 SPLITTER = regex.compile(SPLIT)
-LATE_SPACE = regex.compile(r"\s(?= )")
 
 
 def _pack(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
-
-
-def _words(text: str) -> list[str]:
-    if LATE_SPACE.search(text):
-        return regex.split(r"(?<=\S)(?= )", text)
-    first, *rest = text.split(" ")
-    return [first, *(" " + w for w in rest)]
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
