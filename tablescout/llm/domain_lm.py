@@ -79,25 +79,31 @@ def fit_models(target: DataFrame, background: DataFrame, vocabulary: int = 2046,
 
     counts = cut(both.mapInPandas(count, "wanted boolean, pair long, n long")
                  .groupBy("wanted", "pair").agg(F.sum("n").alias("n")))
-    losses = []
-    for wanted in (True, False):
-        own = counts.where(F.col("wanted") == wanted).select("pair", "n").toPandas()
-        table = np.zeros(size * size)
-        table[own["pair"].to_numpy()] = own["n"].to_numpy()
-        losses.append(_losses(table.reshape(size, size), smoothing))
-    return DomainModels(words, *losses)
-
-
-def _losses(table: np.ndarray, smoothing: float) -> np.ndarray:
-    """Turn pair counts into losses, in place, as the driver holds the whole table."""
-    before = table.sum(axis=1, keepdims=True) + smoothing
-    single = table.sum(axis=0) + 1
+    own = [counts.where(F.col("wanted") == wanted).select("pair", "n") for wanted in (True, False)]
+    return DomainModels(words, *(_losses(c, size, smoothing) for c in own))
+
+
+def _losses(counts: DataFrame, size: int, smoothing: float) -> np.ndarray:
+    """The table of losses for pair counts: a row for each previous token, made in tasks."""
+    pairs = counts.select((F.col("pair") / size).cast("int").alias("before"), (F.col("pair") % size).cast("int").alias("now"), "n")
+    single = np.ones(size)
+    for r in pairs.groupBy("now").agg(F.sum("n").alias("n")).collect():
+        single[r["now"]] += r["n"]
     single[START] = 0  # no text has a start inside
-    table += smoothing * single / single.sum()
-    table /= before
-    np.maximum(table, 1e-300, out=table)
-    np.log(table, out=table)
-    return np.negative(table, out=table).astype(np.float32)
+    leaning = smoothing * single / single.sum()
+
+    def losses(chances: np.ndarray) -> np.ndarray:
+        return -np.log(np.maximum(chances, 1e-300)).astype(np.float32)
+
+    def row(seen: pd.DataFrame) -> pd.DataFrame:
+        chances = leaning.copy()
+        chances[seen["now"]] += seen["n"]
+        return pd.DataFrame({"before": seen["before"].iloc[:1], "losses": [losses(chances / (seen["n"].sum() + smoothing)).tobytes()]})
+
+    table = np.tile(losses(leaning / smoothing), (size, 1))
+    for r in pairs.groupBy("before").applyInPandas(row, "before int, losses binary").collect():
+        table[r["before"]] = np.frombuffer(r["losses"], np.float32)
+    return table
 
 
 def score(docs: DataFrame, models: DomainModels, text_col: str = "text") -> DataFrame:
