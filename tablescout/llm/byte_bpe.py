@@ -21,8 +21,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Distinct matches of the split pattern whose ids a task remembers, and the longest that it
 #: keeps.  At the bound it starts afresh.
 REMEMBERED, LONGEST_KEPT = 400_000, 64
-#: Texts whose ids a task holds at a time.
-PART = 500
+#: Texts whose ids or bytes a task holds at a time.
+PART = 200
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -165,7 +165,9 @@ def encode(text: Column, codec: Codec) -> Column:
 def decode(ids: Column, codec: Codec) -> Column:
     """The UTF-8 bytes that packed token ids stand for; null ids give no bytes."""
     @F.pandas_udf("binary")
-    def decoded(packed: pd.Series) -> pd.Series:
-        return pd.Series([codec.decode(p or b"") for p in packed], dtype=object)
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for packed in batches:
+            for start in range(0, len(packed), PART):
+                yield pd.Series([codec.decode(p or b"") for p in packed.iloc[start:start + PART]], dtype=object)
 
     return decoded(ids)
