@@ -37,11 +37,6 @@ def squeeze_space(c: Column) -> Column:
     return F.regexp_replace(trim_space(c), _INNER_SPACE, " ")
 
 
-def casefold(c: Column) -> Column:
-    """Case-insensitive key: upper then lower maps sharp s and similar letters alike."""
-    return F.lower(F.upper(c))
-
-
 def is_numeric_type(dt: T.DataType) -> bool:
     return isinstance(dt, T.NumericType)
 
@@ -91,28 +86,12 @@ def date_from_text(c: Column) -> Column:
     return F.date_trunc("day", parsed).cast("timestamp_ntz")
 
 
-def is_date_text(c: Column) -> Column:
-    return date_from_text(c).isNotNull()
-
-
 def is_number_text(trimmed: Column) -> Column:
     return trimmed.rlike(rules.NUMBER_LIKE_PATTERN)
 
 
-def as_text(c: Column, dt: T.DataType) -> Column:
-    """Text of a value for display and matching: Spark's canonical cast."""
-    if isinstance(dt, T.StringType):
-        return c
-    return c.cast("string")
-
-
 def null_nan(c: Column, dt: T.DataType) -> Column:
     """NaN is not a value here: floating columns turn NaN into null."""
     if isinstance(dt, (T.DoubleType, T.FloatType)):
         return F.when(~F.isnan(c), c)
     return c
-
-
-def pct(numer: Column, denom: Column) -> Column:
-    """100 * numer / denom, 0 when the denominator is 0."""
-    return F.when(denom == 0, F.lit(0.0)).otherwise(100.0 * numer / denom)

@@ -56,7 +56,3 @@ def with_order(df: DataFrame) -> DataFrame:
         ORDER_COL,
         F.struct(F.lit("").alias("file"), F.monotonically_increasing_id().alias("row")),
     )
-
-
-def drop_order(df: DataFrame) -> DataFrame:
-    return df.drop(ORDER_COL)
