@@ -84,18 +84,19 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url_col: str
     """Add ``host``, ``path``, ``rule``, ``trust``, ``distrust`` and ``verdict`` to every page.
 
     The longest fitting rule decides.  Where none fits, a host is blocked if more distrust than
-    trust reaches it over links.  Trust starts from hosts most of whose pages rules allow,
-    distrust from hosts most of whose pages rules block.  An address without a host, and a
-    host that neither reaches, is allowed.  Columns of these names are replaced.
+    trust reaches it over links.  Trust starts from hosts of which rules allow more pages than
+    they block, distrust from hosts of which they block more; pages without a rule don't count
+    for either.  An address without a host, and a host that neither reaches, is allowed.
+    Columns of these names are replaced.
     """
     host, path = host_and_path(F.col(url_col))
     names = ("host", "path", "rule", "trust", "distrust", "verdict")
     links = host_links(pages, url_col, html_col)
     slim = pages.select(host.alias("host"), path.alias("path"))
     says = fitting_rule(F.col("host"), F.col("path"), rules)[1]
-    allowed, blocked = (F.avg(F.when(says == v, 1.0).otherwise(0.0)) for v in ("allow", "block"))
-    seeds = (slim.where("host != ''").groupBy("host").agg(allowed.alias("allowed"), blocked.alias("blocked"))
-             .select("host", F.when(F.col("allowed") > 0.5, "allow").when(F.col("blocked") > 0.5, "block").alias("verdict"))
+    allowed, blocked = (F.count(F.when(says == v, 1)) for v in ("allow", "block"))
+    seeds = (slim.where("host != ''").groupBy("host").agg((allowed - blocked).alias("lead"))
+             .select("host", F.when(F.col("lead") > 0, "allow").when(F.col("lead") < 0, "block").alias("verdict"))
              .dropna())
     standing = spread(links, seeds).withColumnRenamed("host", "__host")
     judged = without(pages.withColumns({"__h": host, "__p": path}), *names)
