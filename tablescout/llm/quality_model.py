@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,25 +13,36 @@ from pyspark.sql import functions as F
 
 from tablescout.llm.text import without
 
-CELLS = 1 << 18
+CELLS = 1 << 20
+#: Lengths of the beginnings that stand for a word's stem, in characters.
+STEMS = (3, 5)
+#: A stem also counts as frequent if it begins at least one in so many words, for each of these.
+ONE_IN = (200, 100, 50)
 
 
 def features(text: str | None) -> np.ndarray:
-    """The cells of a fixed table that a text touches: its words, their beginnings, its shape.
+    """The cells of a fixed table that a text touches: its words, their stems, its shape.
 
-    Words are lower-cased and lose sentence punctuation; their first four bytes stand for
-    stems, which recur with endings never seen before.  The shape is the share of symbols,
-    capitals and repeated words in ten steps each, which unseen words can't tell.
+    Words are lower-cased and lose sentence punctuation.  Their beginnings stand for stems,
+    which recur with endings never seen before; a stem touches further cells the more often it
+    occurs per word, as some are telling only when frequent.  The shape is the share of
+    symbols, capitals and repeated words in ten steps each, which unseen words can't tell.
     """
     data = (text or "").encode("utf-8", "replace")
     words = data.translate(None, b".,;:!?()\"'").lower().split()
-    distinct = set(words)
+    distinct = Counter(words)
     seen = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     capitals, letters = seen[65:91].sum(), seen[65:91].sum() + seen[97:123].sum()
     symbols = seen[33:48].sum() + seen[58:65].sum() + seen[91:97].sum() + seen[123:127].sum()
     shape = {"symbols": 4 * symbols / max(1, len(data)), "capitals": capitals / max(1, letters),
              "repeats": 1 - len(distinct) / max(1, len(words))}
-    touched = distinct | {w[:4] for w in distinct}
+    stems: dict[str, int] = {}
+    for word, n in zip(b" ".join(distinct).decode().split(" "), distinct.values()):
+        for stem in (word[:k] for k in STEMS if len(word) >= k):
+            stems[stem] = stems.get(stem, 0) + n
+    touched = {*distinct, *(f"{stem}\0".encode() for stem in stems)}
+    for one_in in ONE_IN:
+        touched.update(f"{stem}\0{one_in}".encode() for stem, n in stems.items() if n * one_in >= len(words))
     touched.update(f"\0{k} {min(9, int(10 * v))}".encode() for k, v in shape.items())
     return np.unique(np.fromiter(map(zlib.crc32, touched), np.int64, len(touched)) % CELLS)
 
@@ -65,7 +77,7 @@ def telling_cells(rows: list[np.ndarray], grades: np.ndarray, n_grades: int,
 
 
 def train(rows: list[np.ndarray], grades: np.ndarray, n_grades: int,
-          epochs: int = 6, rate: float = 0.1, seed: int = 7) -> GradeModel:
+          epochs: int = 60, rate: float = 0.1, seed: int = 7) -> GradeModel:
     """Fit the cumulative-link model P(grade > k) = sigmoid(score - cut k) by AdaGrad.
 
     Only cells that tell grades apart get a weight, so words of single texts aren't learnt.
@@ -101,7 +113,7 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, id_col: str =
 
     ``ratings`` has ``id_col`` and ``grade`` from 0 (worst) to ``n_grades`` - 1; rows with a
     null are left out.  The bound holds for fitting alone: 20,000 texts of a few kilobytes
-    train in seconds, and their features (about 2 kB each) fit the driver.
+    train in well under a minute, and their features (about 4 kB each) fit the driver.
     """
     rated = (ratings.select(id_col, F.col("grade").cast("int").alias("grade")).dropna()
              .orderBy(F.xxhash64(id_col), id_col, "grade").limit(max_texts))
