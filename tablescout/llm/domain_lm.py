@@ -8,15 +8,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescout.llm.text import cut, without
+from tablescout.llm.text import without
 
 #: Token ids below the vocabulary's words: the start of a text, and any other word.
 START, OTHER = 0, 1
-#: Distinct words or pairs that a task counts before it hands its counts on.
+#: Distinct words that a task counts before it hands its counts on.
 HELD = 500_000
+#: Texts that are handled at a time, and words of the collections for each group of pairs.
+TEXTS, GROUP_WORDS = 2_000, 2_000_000
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -25,30 +29,50 @@ def _words(text: str | None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class DomainModels:
-    """Two bigram models over one vocabulary: losses in nats by previous and current token."""
+    """Two bigram models over one vocabulary; the first of each two rows is the target's.
 
-    words: list[bytes]
-    target: np.ndarray
-    background: np.ndarray
+    ``words`` are joined by spaces, as millions of them take much more memory one by one.
+    ``leaning`` has what each current token adds to a pair's count, ``before`` how often each
+    token comes before another, plus the smoothing.  ``pairs`` is a table of packed pair
+    counts, in ``groups`` groups by the hash of the pair.
+    """
+
+    words: bytes
+    leaning: np.ndarray
+    before: np.ndarray
+    pairs: DataFrame
+    groups: int
 
 
-def shared_vocabulary(texts: DataFrame, size: int) -> list[bytes]:
-    """The ``size`` most frequent words of all texts; of equally frequent ones the smaller."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word occurs, and how often as a text's last, by ``wanted``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
+        seen: dict[bool, Counter] = {True: Counter(), False: Counter()}
+        last: dict[bool, Counter] = {True: Counter(), False: Counter()}
+
+        def counted() -> Iterator[pd.DataFrame]:
+            for wanted, found in seen.items():
+                if found:
+                    yield pd.DataFrame({"wanted": wanted, "word": list(found), "n": list(found.values()),
+                                        "ends": [last[wanted][w] for w in found]})
+                found.clear()
+                last[wanted].clear()
+
         for batch in batches:
-            for text in batch["text"]:
-                seen.update(_words(text))
-                if len(seen) > HELD:
-                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-                    seen.clear()
-        yield pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "n": pd.Series(list(seen.values()), dtype="int64")})
+            for wanted, text in zip(batch["wanted"], batch["text"]):
+                words = _words(text)
+                seen[wanted].update(words)
+                last[wanted].update(words[-1:])
+                if len(seen[wanted]) > HELD:
+                    yield from counted()
+        yield from counted()
 
-    counts = texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    sums = [F.sum(F.when(F.col("wanted") == w, F.col(c)).otherwise(0)).alias(f"{c}{i}")
+            for c in ("n", "ends") for i, w in enumerate((True, False))]
+    return texts.mapInPandas(count, "wanted boolean, word binary, n long, ends long").groupBy("word").agg(*sums)
 
 
-def pair_ids(texts: pd.Series, ids: dict[bytes, int], size: int) -> tuple[np.ndarray, np.ndarray]:
+def pair_ids(texts: list[str | None], ids: dict[bytes, int], size: int) -> tuple[np.ndarray, np.ndarray]:
     """For all texts in a row: previous token * size + current token, and each text's length."""
     runs = [[START, *(ids.get(w, OTHER) for w in _words(t))] for t in texts]
     lengths = np.array([len(r) - 1 for r in runs], np.int64)
@@ -58,52 +82,69 @@ def pair_ids(texts: pd.Series, ids: dict[bytes, int], size: int) -> tuple[np.nda
     return np.delete(pairs, starts - 1), lengths
 
 
-def fit_models(target: DataFrame, background: DataFrame, vocabulary: int = 2046,
+def _grouped(pairs: np.ndarray, groups: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The places of the pairs of each group that has any."""
+    group = ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(groups)
+    order = np.argsort(group.astype(np.uint16 if groups < 1 << 16 else np.int64), kind="stable")
+    found, starts = np.unique(group[order], return_index=True)
+    yield from zip(found.tolist(), np.split(order, starts[1:]))
+
+
+def _packed(pairs: np.ndarray, size: int) -> bytes:
+    """Previous tokens, then current ones; in sorted pairs the former repeat and compress well."""
+    return np.concatenate([pairs // size, pairs % size]).astype(np.int32).tobytes()
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    before, now = np.frombuffer(data, np.int32).reshape(2, -1).astype(np.int64)
+    return before * size + now
+
+
+def fit_models(target: DataFrame, background: DataFrame, min_count: int = 5,
                smoothing: float = 20.0) -> DomainModels:
-    """Count word pairs of both collections, whole, and turn them into matched models.
+    """Count word pairs of both collections, whole, for two matched models.
 
     Both frames have a ``text`` column.  The models share vocabulary, order and smoothing, so
     only the collections make their losses differ.  A pair's probability leans on the current
-    word's own as if that had been seen ``smoothing`` times.  The vocabulary's size bounds the
-    tables, at 16 MB each, and what the driver collects; the counts cover every text.
+    word's own as if that had been seen ``smoothing`` times.  The vocabulary has every word that
+    occurs ``min_count`` times in both collections together.  It is held by the driver and each
+    task; the pair counts, which grow faster, stay in a table.
     """
     both = target.select("text", F.lit(True).alias("wanted")).union(background.select("text", F.lit(False)))
-    words = shared_vocabulary(both, vocabulary)
-    ids, size = {w: i for i, w in enumerate(words, 2)}, len(words) + 2
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            known = batch["n0"] + batch["n1"] >= min_count
+            counts = batch[["n0", "n1", "ends0", "ends1"]].to_numpy(np.float32).T
+            yield pd.DataFrame({"words": [b" ".join(batch["word"][known])], "counts": [counts[:, known].tobytes()],
+                                "others": [counts[:, ~known].sum(axis=1, dtype=np.float64).tobytes()]})
+
+    packed = word_counts(both).mapInPandas(pack, "words binary, counts binary, others binary").collect()
+    words = b" ".join(bytes(r["words"]) for r in packed if r["words"])
+    others = sum((np.frombuffer(r["others"]) for r in packed), np.zeros(4))
+    counts = np.concatenate([np.stack([np.zeros(4), others], axis=1).astype(np.float32),
+                             *(np.frombuffer(r["counts"], np.float32).reshape(4, -1) for r in packed)], axis=1)
+    del packed
+    single, ends, size = counts[:2], counts[2:], counts.shape[1]
+    before = single - ends + np.float32(smoothing)
+    before[:, START] += ends.sum(axis=1, dtype=np.float64)  # every text with words has one start and one end
+    groups = 1 + int(single.sum(dtype=np.float64) / GROUP_WORDS)
+    leaning = single + 1
+    leaning[:, START] = 0  # no text has a start inside
+    leaning *= (smoothing / leaning.sum(axis=1, keepdims=True, dtype=np.float64)).astype(np.float32)
+    shared = target.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids = {w: i for i, w in enumerate(shared.value.split(), 2)}
         for batch in batches:
             for wanted, part in batch.groupby("wanted"):
-                pair, n = np.unique(pair_ids(part["text"], ids, size)[0], return_counts=True)
-                yield pd.DataFrame({"wanted": bool(wanted), "pair": pair, "n": n})
-
-    counts = cut(both.mapInPandas(count, "wanted boolean, pair long, n long")
-                 .groupBy("wanted", "pair").agg(F.sum("n").alias("n")))
-    own = [counts.where(F.col("wanted") == wanted).select("pair", "n") for wanted in (True, False)]
-    return DomainModels(words, *(_losses(c, size, smoothing) for c in own))
-
-
-def _losses(counts: DataFrame, size: int, smoothing: float) -> np.ndarray:
-    """The table of losses for pair counts: a row for each previous token, made in tasks."""
-    pairs = counts.select((F.col("pair") / size).cast("int").alias("before"), (F.col("pair") % size).cast("int").alias("now"), "n")
-    single = np.ones(size)
-    for r in pairs.groupBy("now").agg(F.sum("n").alias("n")).collect():
-        single[r["now"]] += r["n"]
-    single[START] = 0  # no text has a start inside
-    leaning = smoothing * single / single.sum()
+                for at in range(0, len(part), TEXTS):
+                    pairs, n = np.unique(pair_ids(part["text"].iloc[at:at + TEXTS].tolist(), ids, size)[0], return_counts=True)
+                    rows = [(g, bool(wanted), _packed(pairs[i], size), n[i].astype(np.int32).tobytes()) for g, i in _grouped(pairs, groups)]
+                    yield pd.DataFrame(rows, columns=["group", "wanted", "pairs", "n"])
 
-    def losses(chances: np.ndarray) -> np.ndarray:
-        return -np.log(np.maximum(chances, 1e-300)).astype(np.float32)
-
-    def row(seen: pd.DataFrame) -> pd.DataFrame:
-        chances = leaning.copy()
-        chances[seen["now"]] += seen["n"]
-        return pd.DataFrame({"before": seen["before"].iloc[:1], "losses": [losses(chances / (seen["n"].sum() + smoothing)).tobytes()]})
-
-    table = np.tile(losses(leaning / smoothing), (size, 1))
-    for r in pairs.groupBy("before").applyInPandas(row, "before int, losses binary").collect():
-        table[r["before"]] = np.frombuffer(r["losses"], np.float32)
-    return table
+    pairs = both.mapInPandas(count, "group long, wanted boolean, pairs binary, n binary")
+    return DomainModels(words, leaning, before, pairs, groups)
 
 
 def score(docs: DataFrame, models: DomainModels, text_col: str = "text") -> DataFrame:
@@ -111,22 +152,70 @@ def score(docs: DataFrame, models: DomainModels, text_col: str = "text") -> Data
 
     The difference is target minus background per token: the lower, the more a text reads
     like the target.  A null text or one without words has no tokens and null losses.
-    Columns of these names are replaced.
+    Columns of these names are replaced, and the text is left out.  The texts' pairs are joined
+    with the models' pair counts group by group, and their losses summed up by text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((models.words, models.target, models.background))
-
-    @F.pandas_udf("n_tokens long, target_loss double, background_loss double, loss_difference double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words, *losses = shared.value
-        ids, size = {w: i for i, w in enumerate(words, 2)}, len(words) + 2
-        for texts in batches:
-            pairs, lengths = pair_ids(texts, ids, size)
-            text = np.repeat(np.arange(len(texts)), lengths)
-            sums = [np.bincount(text, t.ravel()[pairs], len(texts)) for t in losses]
-            mean = [pd.Series(np.where(lengths > 0, s / np.maximum(lengths, 1), np.nan)) for s in sums]
-            out = pd.DataFrame({"n_tokens": lengths, "target_loss": mean[0], "background_loss": mean[1],
-                                "loss_difference": mean[0] - mean[1]})
-            yield out.astype({c: "Float64" for c in out.columns[1:]})
-
+    context = docs.sparkSession.sparkContext
+    shared, tables = context.broadcast(models.words), context.broadcast((models.leaning, models.before))
+    size, groups = models.before.shape[1], models.groups
     names = ("n_tokens", "target_loss", "background_loss", "loss_difference")
-    return without(docs, *names).withColumn("__scored", scored(text_col)).select("*", "__scored.*").drop("__scored")
+    kept = without(docs, text_col, *names)
+    columns = kept.columns
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, chunk = {w: i for i, w in enumerate(shared.value.split(), 2)}, TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(at, TEXTS)
+                pairs, lengths = pair_ids(part.column(0).to_pylist(), ids, size)
+                text = np.repeat(np.arange(len(lengths), dtype=np.int16), lengths)
+                order = np.argsort(pairs, kind="stable")
+                pairs, text = pairs[order], text[order]
+                others = pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(lengths)], [*(str(i) for i in range(len(columns))), "n"])
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, others.schema) as out:
+                    out.write_batch(others)
+                rows = [(chunk, 0, len(lengths), sink.getvalue().to_pybytes(), b"", b"")]
+                rows += [(chunk, g, len(lengths), None, _packed(pairs[i], size), text[i].tobytes()) for g, i in _grouped(pairs, groups)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
+                    pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+                    ["chunk", "group", "texts", "others", "pairs", "text"])
+                chunk += 1
+
+    def answer(asked: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
+        leaning, before = tables.value
+        seen = []
+        for wanted in (True, False):
+            own = counted[counted["wanted"] == wanted]
+            pairs = np.concatenate([np.empty(0, np.int64), *(_unpacked(p, size) for p in own["pairs"])])
+            n = np.concatenate([np.empty(0, np.int32), *(np.frombuffer(x, np.int32) for x in own["n"])])
+            keys, place = np.unique(pairs, return_inverse=True)
+            seen.append((np.append(keys, -1), np.append(np.bincount(place, n, len(keys)), 0)))
+        losses = []
+        for texts, packed, text in zip(asked["texts"], asked["pairs"], asked["text"]):
+            pairs, text = _unpacked(packed, size), np.frombuffer(text, np.int16)
+            sums = np.zeros((2, texts))
+            for i, (keys, n) in enumerate(seen):
+                at = np.searchsorted(keys[:-1], pairs)
+                chance = (np.where(keys[at] == pairs, n[at], 0) + leaning[i, pairs % size]) / before[i, pairs // size]
+                sums[i] = np.bincount(text, -np.log(np.maximum(chance, 1e-300)), texts)
+            losses.append(sums.tobytes())
+        return pd.DataFrame({"chunk": asked["chunk"], "others": asked["others"], "losses": losses})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        others = next(o for o in parts.column("others").to_pylist() if o is not None)
+        table = pa.ipc.open_stream(others).read_all()
+        n = table.column("n").to_numpy()
+        sums = sum(np.frombuffer(x, np.float64) for x in parts.column("losses").to_pylist()).reshape(2, -1)
+        target, background = sums / np.maximum(n, 1)
+        results = [pa.array(x, mask=n == 0) for x in (target, background, target - background)]
+        return pa.Table.from_arrays([*table.columns, *results], [*(str(i) for i in range(len(columns))), *names])
+
+    fields = [f"`{i}` {f.dataType.simpleString()}" for i, f in enumerate(kept.schema)]
+    slim = docs.select(F.col(text_col).alias("text"), *(F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(columns)))
+    asked = slim.mapInArrow(ask, "chunk long, group long, texts long, others binary, pairs binary, text binary")
+    answered = (asked.groupBy("group").cogroup(models.pairs.groupBy("group"))
+                .applyInPandas(answer, "chunk long, others binary, losses binary"))
+    scored = answered.groupBy("chunk").applyInArrow(add_up, ", ".join(
+        [*fields, "n_tokens long", "target_loss double", "background_loss double", "loss_difference double"]))
+    return scored.toDF(*columns, *names)
