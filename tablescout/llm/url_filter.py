@@ -46,14 +46,16 @@ def host_links(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
     """Distinct links ``(source, target)`` between different hosts.
 
     They are the absolute links in the pages, and one from each host with pages to its parent
-    domain if that has pages too, as parts of a site link to its front page.
+    domain, from that to its own parent and so on, as parts of a site link to its front page.
+    Domains between that have no pages themselves still connect those that have.
     """
     host = host_and_path(F.col(url_col))[0].alias("source")
     linked = F.explode(F.array_distinct(F.regexp_extract_all(F.col(html_col), F.lit(LINK), F.lit(1))))
     absolute = pages.select(host, linked.alias("target")).select("source", lower_host(F.col("target")).alias("target"))
-    hosts = pages.select(host).distinct()
-    parent = hosts.select("source", F.regexp_extract("source", r"^[^.]+\.(.+\..+)$", 1).alias("target"))
-    within = parent.join(hosts.select(F.col("source").alias("target")), "target", "left_semi").select("source", "target")
+    labels = F.split("source", r"\.")
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    hosts = pages.select(host).distinct().select(F.explode(domains).alias("source")).distinct()
+    within = hosts.select("source", F.regexp_extract("source", r"^[^.]+\.(.+\..+)$", 1).alias("target"))
     return absolute.union(within).where("source != target and source != '' and target != ''").distinct()
 
 
