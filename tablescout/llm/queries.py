@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescout.llm import byte_bpe, domain_lm, mixing, quality_model, quality_rules, sharding
-from tablescout.llm import simhash, token_counts, url_filter, vector_links
+from tablescout.llm import byte_bpe, domain_lm, license_scan, mixing, quality_model, quality_rules, sharding
+from tablescout.llm import simhash, spelling, token_counts, url_filter, vector_codes, vector_links
 from tablescout.llm.text import cut
 
 #: Names of the shards that hold the document collection.
@@ -101,3 +102,32 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether every page's address is allowed or blocked, and the rule that says so."""
     judged = url_filter.judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url", "html"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def vector_code_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short codes of all vectors and how much is lost by them, also by label."""
+    coded, books = vector_codes.compress(_table(spark, tables_dir, "embeddings"))
+    coded = cut(coded)
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256((books.text() if books else "").encode()).hexdigest()
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the documents, some with typing errors put in, and the usual forms they belong to."""
+    counts = spelling.word_counts(_table(spark, tables_dir, "documents"), noise=31)
+    return spelling.group_variants(counts.where("n >= 2"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document names or states."""
+    scanned = license_scan.scan(_table(spark, tables_dir, "documents"))
+    named = F.filter("found", lambda p: p["matches"] & (p["template"] < len(license_scan.NAMES)))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    starts = F.transform(named, lambda p: p["first_word"])
+    return scanned.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(named).alias("base_labels"),
+        labels(F.filter("found", lambda p: p["matches"])).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda p: p["similarity"])), F.lit(0.0)).alias("score"))
