@@ -77,13 +77,15 @@ def date_from_text(c: Column) -> Column:
     """Midnight of the calendar date a text denotes: yyyy-MM-dd first, then MM/dd/yyyy."""
     v = trim_space(c)
     iso = F.when(v.rlike(_ISO_DATE), F.try_to_timestamp(v, F.lit("yyyy-MM-dd")))
-    iso_time = F.when(
-        v.rlike(_ISO_DATETIME),
-        F.try_to_timestamp(F.regexp_replace(v, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")),
-    )
     us = F.when(v.rlike(_US_DATE), F.try_to_timestamp(v, F.lit("MM/dd/yyyy")))
-    parsed = F.coalesce(iso, iso_time, us)
-    return F.date_trunc("day", parsed).cast("timestamp_ntz")
+    return F.coalesce(iso, us).cast("timestamp_ntz")
+
+
+def is_date_text(trimmed: Column) -> Column:
+    """Whether a text is a valid date, alone or, as yyyy-MM-dd, with a time of day."""
+    time = F.when(trimmed.rlike(_ISO_DATETIME),
+                  F.try_to_timestamp(F.regexp_replace(trimmed, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")))
+    return date_from_text(trimmed).isNotNull() | time.isNotNull()
 
 
 def is_number_text(trimmed: Column) -> Column:

@@ -17,8 +17,7 @@ from pyspark.sql import types as T
 
 from tablescout.functions import rules
 from tablescout.functions.exprs import (
-    col, is_datetime_type, is_number_text, is_numeric_type, name_has_any, trim_space,
-    date_from_text,
+    col, is_date_text, is_datetime_type, is_number_text, is_numeric_type, name_has_any, trim_space,
 )
 from tablescout.sources.tables import data_columns
 
@@ -106,15 +105,31 @@ def _cells(tables: dict[str, DataFrame]) -> DataFrame:
     return cells
 
 
-def _flag_sums(v, weight):
-    return [
-        F.sum(F.when(is_number_text(v), weight).otherwise(0)).alias("number_hits"),
-        F.sum(F.when(date_from_text(v).isNotNull(), weight).otherwise(0)).alias("date_hits"),
-        F.sum(F.when(v.rlike(r"(?U)\d"), weight).otherwise(0)).alias("digit_hits"),
-        F.sum(F.when(v.rlike(r"[_\-]"), weight).otherwise(0)).alias("sep_hits"),
-        F.sum(F.when(v.rlike(rules.CODE_LIKE_PATTERN), weight).otherwise(0)).alias("code_hits"),
-        F.sum(F.length(v) * weight).alias("length_sum"),
-    ]
+#: Texts longer than this are compared by their hash, so that whole documents aren't shuffled.
+LONG_TEXT = 100
+
+_PATTERNS = {
+    "number_hits": is_number_text,
+    "date_hits": is_date_text,
+    "digit_hits": lambda v: v.rlike(r"(?U)\d"),
+    "sep_hits": lambda v: v.rlike(r"[_\-]"),
+    "code_hits": lambda v: v.rlike(rules.CODE_LIKE_PATTERN),
+}
+
+
+def _shortened(cells: DataFrame) -> DataFrame:
+    """Cells with long texts as hashes; what patterns tell of these goes into ``long``."""
+    is_long = F.length("v") > LONG_TEXT
+    told = F.struct(F.length("v").alias("length"), *(test(F.col("v")).alias(name) for name, test in _PATTERNS.items()))
+    return cells.select("t", "i", "is_trim", F.when(is_long, F.sha2("v", 256)).otherwise(F.col("v")).alias("v"),
+                        F.when(is_long, told).alias("long"))
+
+
+def _flag_sums(v, long, weight):
+    """Pattern hits and lengths of trimmed texts; raw cells aren't tested."""
+    hits = [F.sum(F.when(F.col("is_trim") & F.coalesce(long[name], test(v)), weight).otherwise(0)).alias(name)
+            for name, test in _PATTERNS.items()]
+    return [*hits, F.sum(F.when(F.col("is_trim"), F.coalesce(long["length"], F.length(v)) * weight).otherwise(0)).alias("length_sum")]
 
 
 def _column_counts(tables: dict[str, DataFrame], approx: bool) -> list:
@@ -125,16 +140,16 @@ def _column_counts(tables: dict[str, DataFrame], approx: bool) -> list:
     mode never shuffles values: it merges HyperLogLog sketches and counts
     pattern hits row by row.
     """
-    cells = _cells(tables)
+    cells = _shortened(_cells(tables))
     if approx:
         stats = cells.groupBy("t", "i", "is_trim").agg(
             F.count(F.lit(1)).alias("n"), _sketch_distinct(F.col("v")).alias("distinct"),
-            *_flag_sums(F.col("v"), F.lit(1)))
+            *_flag_sums(F.col("v"), F.col("long"), F.lit(1)))
     else:
-        per_value = cells.groupBy("t", "i", "is_trim", "v").agg(F.count(F.lit(1)).alias("cnt"))
+        per_value = cells.groupBy("t", "i", "is_trim", "v", "long").agg(F.count(F.lit(1)).alias("cnt"))
         stats = per_value.groupBy("t", "i", "is_trim").agg(
             F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("distinct"),
-            *_flag_sums(F.col("v"), F.col("cnt")))
+            *_flag_sums(F.col("v"), F.col("long"), F.col("cnt")))
     return stats.collect()
 
 

@@ -1,15 +1,16 @@
 """Join-key discovery and table integration.
 
-Relationships are found for all table pairs at once: the distinct
-``(table, column, value)`` rows of every candidate column are equi-joined to
-themselves on ``(column, value)``.  A value occurs at most once per table in
-that frame, so each join key pairs at most ``tables^2`` rows: no hot key can
-blow up, whatever the skew of the underlying data.
+Relationships are found for all table pairs at once: the values of every
+candidate column are grouped once, each with the set of tables that hold it,
+and equal sets are counted.  Repeats collapse before the shuffle, so no hot
+key can blow up, whatever the skew of the underlying data.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from tablescout.functions import rules
 from tablescout.functions.exprs import col
-from tablescout.operators.profile import ColumnInfo
+from tablescout.operators.profile import LONG_TEXT, ColumnInfo
 from tablescout.sources.tables import data_columns
 
 
@@ -81,17 +82,18 @@ def overlaps(tables: dict[str, DataFrame], cols: set[tuple[str, str]],
         df = tables[t]
         p = (df.select(key_text(col(c), df.schema[c].dataType).alias("v"))
              .where(F.col("v").isNotNull())
-             .select(F.lit(order[t]).alias("t"), F.lit(c).alias("c"), "v"))
+             .select(F.lit(order[t]).alias("t"), F.lit(c).alias("c"),
+                     F.when(F.length("v") > LONG_TEXT, F.concat(F.lit("long "), F.sha2("v", 256)))
+                     .otherwise(F.col("v")).alias("v")))
         parts = p if parts is None else parts.unionByName(p)
     if approx:
         return _sketched_overlaps(tables, parts)
-    values = parts.distinct()
-    left = values.select(F.col("t").alias("lt"), "c", "v")
-    right = values.select(F.col("t").alias("rt"), "c", "v")
-    pairs = (left.join(right, ["c", "v"]).where(F.col("lt") < F.col("rt"))
-             .groupBy("lt", "rt", "c").count().collect())
-    names = list(tables)
-    return {(names[r["lt"]], names[r["rt"]], r["c"]): r["count"] for r in pairs}
+    holders = parts.groupBy("c", "v").agg(F.sort_array(F.collect_set("t")).alias("ts"))
+    names, shared = list(tables), Counter()
+    for r in holders.where(F.size("ts") > 1).groupBy("c", "ts").count().collect():
+        for a, b in combinations(r["ts"], 2):
+            shared[names[a], names[b], r["c"]] += r["count"]
+    return dict(shared)
 
 
 def _sketched_overlaps(tables, values):
@@ -140,6 +142,16 @@ def infer_relationships(tables: dict[str, DataFrame], infos: list[ColumnInfo],
     return out
 
 
+def linked_groups(names: list[str], rels: list[Relationship]) -> dict[str, int]:
+    """Number, from 1 by their first tables, of the group that relationships chain each table to."""
+    group = {n: i for i, n in enumerate(names)}
+    for r in rels:
+        low, high = sorted((group[r.left_table], group[r.right_table]))
+        group = {n: low if g == high else g for n, g in group.items()}
+    order = sorted(set(group.values()))
+    return {n: order.index(g) + 1 for n, g in group.items()}
+
+
 def relationships_frame(spark: SparkSession, rels: list[Relationship]) -> DataFrame:
     return spark.createDataFrame(
         [(r.rank, r.left_table, r.right_table, r.column_name, r.overlap, r.strength, r.cardinality)

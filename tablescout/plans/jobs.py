@@ -25,7 +25,7 @@ from tablescout.operators import relate as J
 from tablescout.operators import segment as M
 from tablescout.operators import series as W
 from tablescout.operators import stats as A
-from tablescout.session import input_stamp, output_path
+from tablescout.session import continued_run, input_stamp, output_path
 from tablescout.sources import uploads as U
 from tablescout.sources.tables import data_columns, read_dataset, read_table
 
@@ -730,21 +730,22 @@ def auto_eda_run(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-def _stream_dir(spark, name, d):
+def _stream_dir(spark, name, d, table):
+    """Where a stream keeps its progress; a table that was replaced starts a new one."""
     from tablescout.plans.analysis import run_key
-    return output_path(spark, "streams", name, run_key(name, d))
+    return continued_run(spark, output_path(spark, "streams", name, run_key(name, d)), os.path.join(d, f"{table}.parquet"))
 
 
 def stream_upload_ingest(spark: SparkSession, d: str) -> DataFrame:
     from tablescout.streaming import common, incremental
     lines = common.table_stream(spark, d, "upload_lines")
-    return incremental.upload_ingest(spark, lines, _stream_dir(spark, "stream_upload_ingest", d))
+    return incremental.upload_ingest(spark, lines, _stream_dir(spark, "stream_upload_ingest", d, "upload_lines"))
 
 
 def stream_clean_orders(spark: SparkSession, d: str) -> DataFrame:
     from tablescout.streaming import common, incremental
     rows = common.table_stream(spark, d, "shop_orders")
-    clean, _ = incremental.clean_orders(spark, rows, _stream_dir(spark, "stream_clean_orders", d))
+    clean, _ = incremental.clean_orders(spark, rows, _stream_dir(spark, "stream_clean_orders", d, "shop_orders"))
     return clean
 
 
@@ -752,24 +753,24 @@ def stream_column_profile(spark: SparkSession, d: str) -> DataFrame:
     from tablescout.streaming import common, incremental
     rows = common.table_stream(spark, d, "shop_orders")
     infos = incremental.column_profile(spark, rows, "shop_orders",
-                                       _stream_dir(spark, "stream_column_profile", d))
+                                       _stream_dir(spark, "stream_column_profile", d, "shop_orders"))
     return P.column_profile_frame(spark, infos)
 
 
 def stream_anomaly_alerts(spark: SparkSession, d: str) -> DataFrame:
     from tablescout.streaming import common, incremental
     rows = common.table_stream(spark, d, "viewing_sessions", files_per_batch=None)
-    return incremental.anomaly_alerts(spark, rows, _stream_dir(spark, "stream_anomaly_alerts", d))
+    return incremental.anomaly_alerts(spark, rows, _stream_dir(spark, "stream_anomaly_alerts", d, "viewing_sessions"))
 
 
 def stream_daily_totals(spark: SparkSession, d: str) -> DataFrame:
     from tablescout.streaming import aggregates, common
     rows = common.table_stream(spark, d, "viewing_sessions")
-    return aggregates.daily_totals(spark, rows, _stream_dir(spark, "stream_daily_totals", d))
+    return aggregates.daily_totals(spark, rows, _stream_dir(spark, "stream_daily_totals", d, "viewing_sessions"))
 
 
 def stream_category_contribution(spark: SparkSession, d: str) -> DataFrame:
     from tablescout.streaming import aggregates, common
     rows = common.table_stream(spark, d, "ad_campaigns")
     return aggregates.category_contribution(spark, rows, "spend", "channel",
-                                            _stream_dir(spark, "stream_category_contribution", d))
+                                            _stream_dir(spark, "stream_category_contribution", d, "ad_campaigns"))

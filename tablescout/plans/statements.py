@@ -77,3 +77,19 @@ QUERIES = {
     "zscore_anomalies": MINUTES_ANOMALIES,
     "peak_trough": CONVERSION_PEAK_TROUGH,
 }
+
+
+#: What each month's delivery of orders changes: all months against the versions delivered up to them.
+REFRESH_ORDERS = """
+WITH o AS (SELECT order_id, ingested_at, unit_price * units_sold AS v, date_trunc('month', ingested_at)::DATE AS m,
+                  row_number() OVER () AS stored FROM shop_orders),
+d AS (SELECT order_id, m, count(*) AS n, min(min(m)) OVER (PARTITION BY order_id) AS first FROM o GROUP BY order_id, m),
+last AS (SELECT order_id, m, v FROM o
+         QUALIFY row_number() OVER (PARTITION BY order_id, m ORDER BY ingested_at DESC, stored DESC) = 1),
+cur AS (SELECT t.m AS month, last.order_id, last.v FROM (SELECT DISTINCT m FROM o) t JOIN last ON last.m <= t.m
+        QUALIFY row_number() OVER (PARTITION BY t.m, last.order_id ORDER BY last.m DESC) = 1)
+SELECT month, received, added, updated, orders, mean_value
+FROM (SELECT m AS month, sum(n)::BIGINT AS received, count(*) FILTER (m = first) AS added,
+             count(*) FILTER (m > first) AS updated FROM d GROUP BY m)
+JOIN (SELECT month, count(*) AS orders, avg(v) AS mean_value FROM cur GROUP BY month) USING (month)
+"""

@@ -65,13 +65,41 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def input_stamp(spark: SparkSession, *paths: str) -> str:
-    """Names, sizes and times of all files of some tables; it changes whenever their data does."""
-    seen = []
+def input_files(spark: SparkSession, *paths: str) -> set[str]:
+    """Names, sizes and times of all files of some tables."""
+    seen = set()
     for path in paths:
         p, fs = _fs(spark, path)
         files = fs.listFiles(p, True)
         while files.hasNext():
             f = files.next()
-            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
-    return "|".join(sorted(seen))
+            seen.add(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return seen
+
+
+def input_stamp(spark: SparkSession, *paths: str) -> str:
+    """The state of all files of some tables; it changes whenever their data does."""
+    return "|".join(sorted(input_files(spark, *paths)))
+
+
+def continued_run(spark: SparkSession, base: str, *paths: str) -> str:
+    """The folder under ``base`` of the run that has read these tables so far.
+
+    Files that were added since go on with the newest run that knows none but files that are still
+    there.  If one was changed or removed, what was made of it is no longer right, and a new run
+    begins.
+    """
+    files = input_files(spark, *paths)
+    runs = sorted((int(n) for n in list_names(spark, base)), reverse=True)
+    for run in runs:
+        listing = os.path.join(base, str(run), "input_files")
+        if path_exists(spark, os.path.join(listing, "_SUCCESS")):
+            seen = {r[0] for r in spark.read.parquet(listing).collect()}
+            if seen <= files:
+                break
+    else:
+        run, seen = max(runs, default=0) + 1, set()
+    if seen != files:
+        listed = spark.createDataFrame([(f,) for f in sorted(files)], "file string").coalesce(1)
+        listed.write.mode("overwrite").parquet(os.path.join(base, str(run), "input_files"))
+    return os.path.join(base, str(run))
