@@ -90,7 +90,7 @@ def dialogue_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much better a model of conversations predicts every document than one of all documents."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     models = domain_lm.fit_models(_table(spark, tables_dir, "conversations"), docs)
-    return domain_lm.score(docs, models)
+    return domain_lm.score(docs, models, in_background=True)
 
 
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
