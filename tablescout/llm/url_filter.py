@@ -12,9 +12,9 @@ from tablescout.llm.text import cut, without
 
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
-#: Share of its standing that a host hands on along links, and how many steps are followed;
-#: what is left to follow after these is below a tenth.
-DAMPING, STEPS = 0.85, 15
+#: Share of its standing that a host hands on along links, and how little of all standing may still
+#: move when links are no longer followed.
+DAMPING, STILL = 0.85, 1e-3
 
 
 def lower_host(host: Column) -> Column:
@@ -64,19 +64,24 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``seeds`` has ``host`` and ``verdict``.  Returns ``(host, trust, distrust)`` for all hosts
     that any of it reaches.  Each kind starts with a total of 1, spread evenly over its seeds;
-    a walk begins there again at every step with the probability that it doesn't go on.
+    a walk begins there again at every step with the probability that it doesn't go on.  Links are
+    followed until no new host is reached and the ranks hardly change, however far that is.
     """
     ways = (links.select(F.lit("allow").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"))
             .union(links.select(F.lit("block"), "target", "source")))
     ways = cut(ways.join(ways.groupBy("kind", "host").agg((DAMPING / F.count("*")).alias("share")), ["kind", "host"]))
     count = seeds.groupBy(F.col("verdict").alias("kind")).agg(((1 - DAMPING) / F.count("*")).alias("rank"))
     start = cut(seeds.select("host", F.col("verdict").alias("kind")).join(count, "kind").select("kind", "host", "rank"))
-    ranks = start
-    for step in range(1, STEPS + 1):
-        moved = ranks.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        ranks = moved.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if step % 3 == 0:
-            ranks = cut(ranks)
+    ranks, going = start, True
+    while going:
+        before = ranks.withColumnRenamed("rank", "old")
+        for _ in range(3):
+            moved = ranks.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
+            ranks = moved.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = cut(ranks)
+        change = F.sum(F.abs(F.col("rank") - F.coalesce("old", F.lit(0.0))))
+        new, changed = ranks.join(before, ["kind", "host"], "left").agg(F.count_if(F.col("old").isNull()), change).first()
+        going = new > 0 or (changed or 0) > STILL
     trust, distrust = (F.sum(F.when(F.col("kind") == k, F.col("rank")).otherwise(0.0)) for k in ("allow", "block"))
     return ranks.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust"))
 
