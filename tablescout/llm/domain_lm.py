@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from tablescout.llm.text import without
 #: Token ids below the vocabulary's words: the start of a text, and any other word.
 START, OTHER = 0, 1
 #: Distinct words that a task counts before it hands its counts on, and whose ids it remembers.
-HELD, REMEMBERED = 100_000, 200_000
+HELD, REMEMBERED = 100_000, 400_000
 #: Texts that are handled at a time, and words of the collections for each group of pairs.
 TEXTS, GROUP_WORDS = 2_000, 2_000_000
 
@@ -28,27 +29,46 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def _hash(word: bytes) -> int:
-    value = xxhash.xxh64_intdigest(word)
-    return value - (value >> 63 << 64)
+def _hashes(words: Collection[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
 class KnownWords(dict):
-    """Token ids by word, looked up by the vocabulary's sorted hashes and remembered up to a bound."""
+    """Token ids by word, remembered up to a bound.
+
+    A word that isn't remembered gets a negative number first.  :meth:`settle` then looks up all of
+    these at once, by their hashes.
+    """
 
     def __init__(self, vocabulary: tuple[np.ndarray, np.ndarray]):
         super().__init__()
         self.hashes, self.ids = vocabulary
+        self.new: list[bytes] = []
 
     def __missing__(self, word: bytes) -> int:
-        value = _hash(word)
-        at = int(self.hashes.searchsorted(value))
-        found = int(self.ids[at]) if at < len(self.hashes) and self.hashes[at] == value else OTHER
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = found
-        return found
+        self.new.append(word)
+        self[word] = number = -len(self.new)
+        return number
+
+    def settle(self, tokens: np.ndarray) -> np.ndarray:
+        """The tokens with ids for the words that were new."""
+        if self.new:
+            found = np.full(len(self.new), OTHER, np.int64)
+            if len(self.hashes):
+                wanted = _hashes(self.new)
+                at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+                found = np.where(self.hashes[at] == wanted, self.ids[at], OTHER)
+            unsettled = tokens < 0
+            tokens[unsettled] = found[-tokens[unsettled] - 1]
+            if len(self) > REMEMBERED:
+                self.clear()
+            else:
+                self.update(zip(self.new, found.tolist()))
+                for word in self.new:
+                    if len(word) > 64:
+                        del self[word]
+            self.new = []
+        return tokens
 
 
 @dataclass(frozen=True)
@@ -81,7 +101,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
         def counted() -> Iterator[pd.DataFrame]:
             for wanted, found in seen.items():
                 if found:
-                    yield pd.DataFrame({"wanted": wanted, "word": [_hash(w) for w in found], "n": list(found.values()),
+                    yield pd.DataFrame({"wanted": wanted, "word": _hashes(found), "n": list(found.values()),
                                         "ends": [last[wanted][w] for w in found]})
                 found.clear()
                 last[wanted].clear()
@@ -104,7 +124,7 @@ def pair_ids(texts: list[str | None], ids: KnownWords, size: int) -> tuple[np.nd
     """For all texts in a row: previous token * size + current token, and each text's length."""
     runs = [[START, *map(ids.__getitem__, _words(t))] for t in texts]
     lengths = np.array([len(r) - 1 for r in runs], np.int64)
-    flat = np.fromiter((i for r in runs for i in r), np.int64, lengths.sum() + len(runs))
+    flat = ids.settle(np.fromiter(chain.from_iterable(runs), np.int64, lengths.sum() + len(runs)))
     pairs = flat[:-1] * size + flat[1:] if len(flat) else flat
     starts = np.cumsum(lengths + 1)[:-1]
     return np.delete(pairs, starts - 1), lengths
@@ -187,10 +207,14 @@ def fit_models(target: DataFrame, background: DataFrame, min_count: int = 5,
     return DomainModels(words, ids, single, min_count, leaning, before, pairs, groups)
 
 
-def _times(text: np.ndarray, token: np.ndarray, size: int) -> np.ndarray:
-    """How often each token occurs in its own text, 65,535 at most."""
-    _, place, n = np.unique(text * size + token, return_inverse=True, return_counts=True)
-    return np.minimum(n, 65_535).astype(np.uint16)[place]
+def _own_counts(text: np.ndarray, now: np.ndarray, size: int) -> np.ndarray:
+    """For each word of texts in a row: how often its own text has the word before it followed by any
+    word, and how often it has the word itself; 65,535 at most."""
+    _, place, n = np.unique(text * size + now, return_inverse=True, return_counts=True)
+    as_now, first = n[place], np.diff(text, prepend=-1) != 0
+    last = now[np.append(np.flatnonzero(first)[1:] - 1, len(now) - 1)] if len(now) else now
+    followed = as_now - (now == np.repeat(last, np.diff(np.append(np.flatnonzero(first), len(now)))))
+    return np.minimum(np.stack([np.where(first, 1, np.roll(followed, 1)), as_now]), 65_535).astype(np.uint16)
 
 
 def score(docs: DataFrame, models: DomainModels, text_col: str = "text", in_background: bool = False) -> DataFrame:
@@ -220,10 +244,8 @@ def score(docs: DataFrame, models: DomainModels, text_col: str = "text", in_back
                 pairs, lengths = pair_ids(part.column(0).to_pylist(), ids, size)
                 text = np.repeat(np.arange(len(lengths), dtype=np.int16), lengths)
                 order = np.argsort(pairs, kind="stable")
+                own = _own_counts(text.astype(np.int64), pairs % size, size)[:, order] if in_background else None
                 pairs, text = pairs[order], text[order]
-                own = None
-                if in_background:
-                    own = np.stack([_times(text.astype(np.int64), t, size) for t in (pairs // size, pairs % size)])
                 others = pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(lengths)], [*(str(i) for i in range(len(columns))), "n"])
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, others.schema) as out:
