@@ -37,6 +37,11 @@ def squeeze_space(c: Column) -> Column:
     return F.regexp_replace(trim_space(c), _INNER_SPACE, " ")
 
 
+def folded_label(c: Column) -> Column:
+    """The form in which labels are equal that differ only in case or white space."""
+    return F.lower(squeeze_space(c))
+
+
 def is_numeric_type(dt: T.DataType) -> bool:
     return isinstance(dt, T.NumericType)
 

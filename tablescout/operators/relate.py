@@ -142,6 +142,40 @@ def infer_relationships(tables: dict[str, DataFrame], infos: list[ColumnInfo],
     return out
 
 
+def join_effects(tables: dict[str, DataFrame], rels: list[Relationship]) -> DataFrame:
+    """What joining along each relationship would do: unmatched rows, multiplied rows, the worst value.
+
+    Rows of both sides are counted by value in one aggregation over all relationships, so the
+    tables are never joined and a frequent value costs no more than a rare one.  Values match as
+    text; null matches nothing.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    schema = ("left_table string, right_table string, column_name string, left_rows long, left_nulls long, left_unmatched long, "
+              "right_rows long, right_nulls long, right_unmatched long, joined_rows long, growth double, top_value string, top_pairs long")
+    if not rels:
+        return spark.createDataFrame([], schema)
+    cells = None
+    for i, r in enumerate(rels):
+        for side, name in enumerate((r.left_table, r.right_table)):
+            value = key_text(col(r.column_name), tables[name].schema[r.column_name].dataType)
+            part = tables[name].select(F.lit(i).alias("rel"), value.alias("v"), F.lit(1 - side).alias("l"), F.lit(side).alias("r"))
+            cells = part if cells is None else cells.union(part)
+    values = cells.groupBy("rel", "v").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+    null, pairs = F.col("v").isNull(), F.when(F.col("v").isNotNull(), F.col("l") * F.col("r")).otherwise(0)
+
+    def side_counts(name: str, own: str, other: str):
+        return [F.sum(own).alias(f"{name}_rows"), F.sum(F.when(null, F.col(own)).otherwise(0)).alias(f"{name}_nulls"),
+                F.sum(F.when(~null & (F.col(other) == 0), F.col(own)).otherwise(0)).alias(f"{name}_unmatched")]
+
+    found = values.groupBy("rel").agg(
+        *side_counts("left", "l", "r"), *side_counts("right", "r", "l"), F.sum(pairs).alias("joined_rows"),
+        F.min_by("v", F.when(pairs > 0, F.struct(-pairs, "v"))).alias("top_value"), F.max(pairs).alias("top_pairs"))
+    names = spark.createDataFrame([(i, r.left_table, r.right_table, r.column_name) for i, r in enumerate(rels)],
+                                  "rel int, left_table string, right_table string, column_name string")
+    growth = F.try_divide(F.col("joined_rows") + F.col("left_nulls") + F.col("left_unmatched"), F.col("left_rows"))
+    return names.join(found, "rel").withColumn("growth", growth).select(*(c.split()[0] for c in schema.split(", ")))
+
+
 def linked_groups(names: list[str], rels: list[Relationship]) -> dict[str, int]:
     """Number, from 1 by their first tables, of the group that relationships chain each table to."""
     group = {n: i for i, n in enumerate(names)}

@@ -12,15 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescout.functions.exprs import col, is_datetime_type, is_numeric_type
+from tablescout.functions.exprs import col, folded_label, is_datetime_type, is_numeric_type, number_from_text
+from tablescout.functions.rules import ORDER_COL
+from tablescout.operators import clean as C
+from tablescout.operators import findings as N
 from tablescout.operators import profile as P
 from tablescout.operators import relate as J
+from tablescout.operators import sales
 from tablescout.operators.drift import monthly_drift as drift
 from tablescout.operators.drivers import explained_variation
-from tablescout.operators.refresh import apply_deliveries
+from tablescout.operators.refresh import apply_deliveries, latest_rows
+from tablescout.operators.reporting import days_in_status, explained_gaps, report_gaps
+from tablescout.operators.series import trend_rows
+from tablescout.operators.stats import moments, per_table
 from tablescout.plans.analysis import run_key
 from tablescout.session import continued_run, output_path
+from tablescout.sources import exports
 from tablescout.sources.tables import data_columns, read_dataset
+from tablescout.sources.uploads import read_lines
 
 #: Tables of one folder whose connections nobody has written down.
 UNDOCUMENTED = ["shop_orders", "shop_customers", "sales_targets", "staff_records", "ad_campaigns", "property_units",
@@ -106,3 +115,115 @@ def analysis_roles(spark: SparkSession, d: str) -> DataFrame:
     datasets = {"shop": ["shop_orders", "shop_customers"], "corpus": ["documents", "labels"]}
     rows = [(name, *r) for name, tables in datasets.items() for r in roles_with_fallback(read_dataset(spark, d, tables))]
     return spark.createDataFrame(rows, "dataset string, role string, position int, column_name string, is_fallback boolean")
+
+
+def combine_exports(spark: SparkSession, d: str) -> DataFrame:
+    """Combine uploaded text files with the same columns into one written table each, and describe its columns."""
+    lines = read_lines(spark, os.path.join(d, "upload_lines.parquet"))
+    return exports.combine_exports(lines, output_path(spark, "combine_exports", run_key(d)))
+
+
+def target_attainment(spark: SparkSession, d: str) -> DataFrame:
+    """Revenue and units sold against the monthly plan of each category and channel."""
+    orders, plan = read_dataset(spark, d, ["shop_orders", "sales_targets"]).values()
+    revenue = number_from_text(col("revenue"))
+    if C.percent_gate(orders, ["revenue"])["revenue"]:
+        revenue = revenue / 100.0
+    group = [folded_label(col("product_category")).alias("category"), folded_label(col("sales_channel")).alias("channel")]
+    sold = latest_rows(orders, "order_id", "ingested_at").select(
+        F.trunc(col("created_at"), "month").alias("month"), *group, revenue.alias("revenue"), col("units_sold").alias("units"))
+    planned = plan.dropDuplicates(["target_id"]).select(
+        F.trunc(col("target_month"), "month").alias("month"), *group, col("target_revenue").alias("revenue"), col("target_units").alias("units"))
+    return sales.plan_attainment(sold, planned, ["month", "category", "channel"])
+
+
+def change_sources(spark: SparkSession, d: str) -> DataFrame:
+    """The categories, channels, regions and segments behind each month's change in order value."""
+    orders, customers = read_dataset(spark, d, ["shop_orders", "shop_customers"]).values()
+    place = col(ORDER_COL)
+    known = customers.groupBy("customer_id").agg(*(F.max_by(folded_label(col(c)), place).alias(c) for c in ("region", "segment")))
+    rows = latest_rows(orders, "order_id", "ingested_at").select(
+        "customer_id", "created_at", (col("unit_price") * col("units_sold")).alias("value"),
+        *(folded_label(col(c)).alias(c) for c in ("product_category", "sales_channel")))
+    joined = J.lookup_join(rows, known, "customer_id", "shop_customers")
+    return sales.change_sources(joined, "created_at", "value", ["product_category", "sales_channel", "region", "segment"])
+
+
+def segment_trend_gap(spark: SparkSession, d: str) -> DataFrame:
+    """How order value develops in each customer segment, and how far the segments drift apart."""
+    orders, customers = read_dataset(spark, d, ["shop_orders", "shop_customers"]).values()
+    infos = P.profile_columns({"shop_customers": customers.select("segment", ORDER_COL)})
+    labelled = C.Frame("shop_customers", customers, {i.column_name: i.semantic_type for i in infos})
+    C.standardize_categories(labelled, {i.column_name: i.distinct for i in infos})
+    values = orders.select("customer_id", "created_at", (col("unit_price") * col("units_sold")).alias("value"), ORDER_COL)
+    joined = J.lookup_join(values, labelled.df.select("customer_id", "segment"), "customer_id", "shop_customers")
+    found = [(segment, t[0], t[1], t[3], t[4], t[5], t[1] * (t[0] - 1))
+             for segment, t in trend_rows(joined, "created_at", "value", "segment").items()]
+    found.sort(key=lambda r: (-r[-1], r[0]))
+    gap = found[0][-1] - found[-1][-1] if len(found) > 1 else None
+    return spark.createDataFrame([(*r, rank, gap) for rank, r in enumerate(found, 1)],
+                                 "segment string, n long, slope double, r2 double, p_value double, label string, change double, "
+                                 "rank int, gap double")
+
+
+def action_causes(spark: SparkSession, d: str) -> DataFrame:
+    """What needs action in each of five tables, with the likely causes."""
+    tables = read_dataset(spark, d, ["ad_campaigns", "property_units", "viewing_sessions", "staff_records", "sales_targets"])
+    roles = P.table_roles(P.profile_columns(tables))
+
+    def causes(name: str, df: DataFrame, measures: list[str]) -> list[tuple]:
+        return [(name, *r) for r in N.action_cause_rows(N.Context(df, measures, roles[name].dimensions, roles[name].dates))]
+
+    rows = per_table({n: (df, roles[n].measures) for n, df in tables.items()}, causes)
+    return spark.createDataFrame(rows, "table_name string, action string, direction string, measure string, cause_no int, "
+                                       "cause string, subject string, value double")
+
+
+def join_health(spark: SparkSession, d: str) -> DataFrame:
+    """Rows that joins along the discovered relationships would lose or multiply."""
+    tables = read_dataset(spark, d, ["shop_orders", "shop_customers", "sales_targets", "documents", "labels"], order=False)
+    return J.join_effects(tables, J.infer_relationships(tables, P.profile_columns(tables)))
+
+
+def cleaned_relationships(spark: SparkSession, d: str) -> DataFrame:
+    """Relationships that cleaning the tables adds, keeps or loses."""
+    tables = read_dataset(spark, d, ["shop_orders", "shop_customers", "sales_targets"])
+    infos = P.profile_columns(tables)
+    results = C.clean_tables(tables, infos)
+    cleaned = {n: r.df for n, r in results.items()}
+    raw, clean = ({(r.left_table, r.right_table, r.column_name): (r.strength, r.cardinality) for r in J.infer_relationships(ts, i)}
+                  for ts, i in ((tables, infos), (cleaned, P.profile_columns(cleaned))))
+    for r in results.values():
+        r.release()
+    none = (None, None)
+    return spark.createDataFrame(
+        [(*k, *raw.get(k, none), *clean.get(k, none), "kept" if k in raw and k in clean else "lost" if k in raw else "gained")
+         for k in sorted(raw | clean)],
+        "left_table string, right_table string, column_name string, raw_strength double, raw_cardinality string, "
+        "clean_strength double, clean_cardinality string, change string")
+
+
+def cleaning_effect(spark: SparkSession, d: str) -> DataFrame:
+    """Rows, missing cells, mean and spread of each measure before and after the cleaning rules."""
+    tables = read_dataset(spark, d, ["shop_orders", "shop_customers", "staff_records", "ad_campaigns", "property_units", "viewing_sessions"])
+    results = C.clean_tables(tables, P.profile_columns(tables))
+    roles = P.table_roles(P.profile_columns({n: r.df for n, r in results.items()}))
+
+    def figures(name: str, result: C.CleanResult, measures: list[str]) -> list[tuple]:
+        before, after = (moments(df, measures) for df in (result.recast, result.df))
+        rows = result.shape_before[0], result.shape_after[0]
+        return [(name, m, *rows, rows[0] - before[m]["n"], rows[1] - after[m]["n"], before[m]["mean"], after[m]["mean"],
+                 before[m]["std"], after[m]["std"]) for m in measures]
+
+    found = per_table({n: (r, roles[n].measures) for n, r in results.items()}, figures)
+    for r in results.values():
+        r.release()
+    return spark.createDataFrame(found, "table_name string, column_name string, rows_before long, rows_after long, nulls_before long, "
+                                        "nulls_after long, mean_before double, mean_after double, std_before double, std_after double")
+
+
+def reporting_gaps(spark: SparkSession, d: str) -> DataFrame:
+    """Days without reports in each campaign, apart by whether it was paused or a report is missing."""
+    reports, changes = read_dataset(spark, d, ["ad_campaigns", "campaign_changes"], order=False).values()
+    paused = days_in_status(changes, "campaign_id", "changed_at", "change_id", "new_status", "paused")
+    return explained_gaps(report_gaps(reports, "campaign_id", "report_date"), paused, "campaign_id")
