@@ -108,7 +108,7 @@ def fit_votes(measured: DataFrame, m: Column) -> VoteModel:
 
 
 def estimate(patterns: np.ndarray, counts: np.ndarray, rules: Sequence[str],
-             tolerance: float = 1e-6, most_rounds: int = 500) -> VoteModel:
+             tolerance: float = 1e-6, most_rounds: int = 100_000) -> VoteModel:
     """Expectation-maximisation over vote patterns (rows of -1, 0, 1) and their counts.
 
     A rule's accuracy is its share of right votes on good text, and that on bad text; to
@@ -116,6 +116,7 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rules: Sequence[str],
     a text with any bad vote is bad.  Every rule starts with one made-up vote of each
     kind per class, so that no vote is ever proof, and is taken to be right at least half the
     time on either class.  Without rows the prior is even and no vote weighs anything.
+    Goes on until no text's probability changes by ``tolerance``; raises an error if that isn't reached.
     """
     given = np.stack([patterns == v for v in (-1, 1)], axis=2).astype(float)
     good = np.where((patterns < 0).any(axis=1), 1e-3, 1 - 1e-3)
@@ -128,6 +129,8 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rules: Sequence[str],
         last, good = good, 1 / (1 + np.exp(-odds))
         if len(good) == 0 or np.abs(good - last).max() < tolerance:
             break
+    else:
+        raise RuntimeError(f"the rules' accuracies still change after {most_rounds} rounds")
     return VoteModel(float(np.log(prior / (1 - prior))),
                      {r: tuple(map(float, w)) for r, w in zip(rules, weights)})
 

@@ -115,8 +115,8 @@ def vector_code_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words of the documents, some with typing errors put in, and the usual forms they belong to."""
-    counts = spelling.word_counts(_table(spark, tables_dir, "documents"), noise=31)
+    """Words of the documents and the usual forms they belong to."""
+    counts = spelling.word_counts(_table(spark, tables_dir, "documents"))
     return spelling.group_variants(counts.where("n >= 2"))
 
 

@@ -6,7 +6,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -26,38 +25,27 @@ SUBTREE, BLOCK = 40_000, 1 << 18
 HELD = 500_000
 
 
-def word_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = 7,
-                noise: int | None = None) -> DataFrame:
+def word_counts(docs: DataFrame, text_col: str = "text", min_length: int = 7) -> DataFrame:
     """How often each word of ``min_length`` letters or more occurs in all texts, as ``(word, n)``.
 
     Words are the longest runs of Latin letters, accented ones up to U+00FF included; A-Z are
-    lower-cased.  ``noise`` puts typing errors in, to test how well variants are found: of each
-    ``noise`` words about one loses a letter.  Which word and letter depends on the document's id
-    and the word, so reruns agree.  A null text has no words, and a null id is like an empty one.
+    lower-cased.  A null text has no words.
     """
     run = re.compile(f"[{LETTERS}]{{{min_length},}}")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for batch in batches:
-            for doc, text in zip(batch["id"], batch["text"]):
-                words = run.findall((text or "").encode("utf-8", "replace").lower().decode())
-                if noise and words:
-                    coded = "\n".join(words).encode().split(b"\n")
-                    hashes = np.fromiter(map(crc32, coded, repeat(crc32(f"{doc or ''}:".encode()))), np.uint32, len(words))
-                    for i in np.flatnonzero(hashes % noise == 0).tolist():
-                        at = int(hashes[i]) % len(words[i])
-                        words[i] = words[i][:at] + words[i][at + 1:]
-                seen.update(words)
+            for text in batch["text"]:
+                seen.update(run.findall((text or "").encode("utf-8", "replace").lower().decode()))
                 if len(seen) > HELD:
                     yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
                     seen.clear()
         if seen:
             yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
-    counted = (docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
-               .mapInPandas(count, "word string, n long"))
-    return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.length("word") >= min_length)
+    counted = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class Trie:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 
 import ahocorasick
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: What stands for a space; every word of a text begins with it.
 SPACE = "▁"
+#: Words after a space, with the further spaces before them.
+WORDS = re.compile(" ( *[^ ]*)")
 #: An unknown character costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Distinct words whose counts a task remembers, and the longest word that it keeps.
@@ -46,7 +49,7 @@ class PieceCounter(dict):
         self.unknown = min((s for _, s in pieces), default=0.0) - UNKNOWN_PENALTY
 
     def __missing__(self, word: str) -> int:
-        n = self.tokens(SPACE + word)
+        n = self.tokens(SPACE + word.replace(" ", SPACE))
         if len(word) <= LONGEST_KEPT:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -88,15 +91,19 @@ class PieceCounter(dict):
     def text_tokens(self, text: str) -> int:
         if not text:
             return 0
-        words = text.replace(SPACE, " ").split(" ")
-        return sum(map(self.__getitem__, words[1:] if words[0] == "" else words))
+        text = text.replace(SPACE, " ")
+        if "  " in text:  # a run of spaces stays with the word after it
+            words = WORDS.findall(text if text[0] == " " else " " + text)
+        else:
+            words = text[text[0] == " ":].split(" ")
+        return sum(map(self.__getitem__, words))
 
 
 def token_count(text: Column, pieces: Sequence[tuple[str, float]]) -> Column:
     """Number of tokens of a text as a long; a null or empty text has none.
 
-    Every space begins a word, a text without a leading space gets one, and pieces don't
-    reach over words.
+    A run of spaces begins a word, a text without a leading space gets one, and pieces don't
+    reach over words.  Pieces made of several spaces match within such runs.
     """
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -30,7 +30,7 @@ def link_vectors(rows: DataFrame, min_cosine: float, id_col: str = "vec_id",
     with a null or non-finite component link with nothing.  Returns one row per input row:
     the id, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id
     reachable, its own included) and ``kept`` (whether that is its own).  Rows without an id
-    count as partners but name no group, and aren't kept.
+    count as partners but name no group, and aren't kept; a group of only such rows has no name.
 
     Equal vectors form one class first, so a vector with millions of copies is compared once.
     """
@@ -39,15 +39,17 @@ def link_vectors(rows: DataFrame, min_cosine: float, id_col: str = "vec_id",
     odd = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == math.inf))
     usable = F.col("label").isNotNull() & ~odd & F.exists("vector", lambda x: x != 0)
     classes = cut(vectors.where(usable).groupBy("label", "vector")
-                  .agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
-                  .withColumn("rep", F.coalesce("rep", -1 - F.monotonically_increasing_id())))
-    found = cut(_compare(classes, math.sqrt(max(0.0, 2 - 2 * min_cosine)) + 1e-9, min_cosine))
+                  .agg(F.min("id").alias("name"), F.count("*").alias("copies"))
+                  .withColumn("rep", F.monotonically_increasing_id()))
+    found = cut(_compare(classes.drop("name"), math.sqrt(max(0.0, 2 - 2 * min_cosine)) + 1e-9, min_cosine))
     links = found.groupBy("rep").agg(F.sum("linked").alias("linked"))
     groups = connected_components(found.select(F.col("rep").alias("a"), F.col("anchor").alias("b")))
-    known = (classes.join(links, "rep", "left").join(groups, F.col("rep") == F.col("node"), "left")
+    members = classes.join(groups, F.col("rep") == F.col("node"), "left").withColumn("component", F.coalesce("component", "rep"))
+    names = members.groupBy("component").agg(F.min("name").alias("component_id"))
+    known = (members.join(names, "component").join(links, "rep", "left")
              .select("label", "vector", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
-                     F.coalesce("component", "rep").alias("component_id")))
-    component = F.coalesce("component_id", "id")
+                     "component_id", F.lit(True).alias("usable")))
+    component = F.when(F.col("usable"), F.col("component_id")).otherwise(F.col("id"))
     return (vectors.join(known, ["label", "vector"], "left")
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(False)).alias("kept")))

@@ -1,7 +1,6 @@
 import random
 import re
 from collections import Counter
-from zlib import crc32
 
 from tablescout.llm import spelling
 
@@ -46,16 +45,9 @@ def test_forms_lead_to_the_most_frequent_root(spark):
     assert spelling.group_variants(spark.createDataFrame([], "word string, n long")).count() == 0
 
 
-def test_word_counts_with_typing_errors(spark):
-    texts = [(1, "Government GOVERNMENT governments, naïveté×÷Å été " * 40), (2, None), (3, ""), (3, "governments1governments"), (None, "parliament")]
-    want = Counter()
-    for doc, text in texts:
-        for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            run = "".join(c.lower() if c.isascii() else c for c in run)
-            h = crc32(f"{'' if doc is None else doc}:{run}".encode())
-            if h % 3 == 0:
-                run = run[:h % len(run)] + run[h % len(run) + 1:]
-            want[run] += 1
-    docs = spark.createDataFrame([(*t, "x") for t in texts], "doc_id long, text string, Word string")
-    got = {r["word"]: r["n"] for r in spelling.word_counts(docs, noise=3).collect()}
+def test_words_are_counted_in_lower_case(spark):
+    texts = ["Government GOVERNMENT governments, naïveté×÷Å été " * 40, None, "", "governments1governments", "parliament"]
+    want = Counter("".join(c.lower() if c.isascii() else c for c in run) for text in texts for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""))
+    docs = spark.createDataFrame([(t, "x") for t in texts], "text string, Word string")
+    got = {r["word"]: r["n"] for r in spelling.word_counts(docs).collect()}
     assert got == {w: n for w, n in want.items() if len(w) >= 7}
