@@ -40,13 +40,19 @@ def link_vectors(rows: DataFrame, min_cosine: float, id_col: str = "vec_id",
     usable = F.col("label").isNotNull() & ~odd & F.exists("vector", lambda x: x != 0)
     classes = cut(vectors.where(usable).groupBy("label", "vector")
                   .agg(F.min("id").alias("name"), F.count("*").alias("copies"))
-                  .withColumn("rep", F.monotonically_increasing_id()))
-    found = cut(_compare(classes.drop("name"), math.sqrt(max(0.0, 2 - 2 * min_cosine)) + 1e-9, min_cosine))
+                  .withColumn("number", F.monotonically_increasing_id()))
+    # Classes go by their smallest id; if one has none, all go by numbers and groups are named afterwards.
+    named = classes.where("name is null").isEmpty()
+    classes = classes.withColumn("rep", F.col("name" if named else "number"))
+    found = cut(_compare(classes.drop("name", "number"), math.sqrt(max(0.0, 2 - 2 * min_cosine)) + 1e-9, min_cosine))
     links = found.groupBy("rep").agg(F.sum("linked").alias("linked"))
     groups = connected_components(found.select(F.col("rep").alias("a"), F.col("anchor").alias("b")))
     members = classes.join(groups, F.col("rep") == F.col("node"), "left").withColumn("component", F.coalesce("component", "rep"))
-    names = members.groupBy("component").agg(F.min("name").alias("component_id"))
-    known = (members.join(names, "component").join(links, "rep", "left")
+    if named:
+        members = members.withColumn("component_id", F.col("component"))
+    else:
+        members = members.join(members.groupBy("component").agg(F.min("name").alias("component_id")), "component")
+    known = (members.join(links, "rep", "left")
              .select("label", "vector", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
                      "component_id", F.lit(True).alias("usable")))
     component = F.when(F.col("usable"), F.col("component_id")).otherwise(F.col("id"))
