@@ -29,7 +29,7 @@ def daily_totals(spark: SparkSession, sessions: DataFrame, out: str) -> DataFram
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, root, batch_id)
 
-    run_to_end(updates.writeStream.outputMode("update").foreachBatch(sink),
+    run_to_end(spark, updates.writeStream.outputMode("update").foreachBatch(sink),
                os.path.join(out, "checkpoint"))
     final = latest_per_key(spark.read.option("basePath", root).parquet(root), ["day", "genre"])
     return final.select("day", "genre", F.col("sessions").cast("long"),
@@ -62,6 +62,6 @@ def category_contribution(spark: SparkSession, rows: DataFrame, measure: str, ca
         seen = latest_per_key(spark.read.option("basePath", root).parquet(root), [category])
         ranked_contribution(seen, category).write.mode("overwrite").parquet(current)
 
-    run_to_end(grouped.writeStream.outputMode("update").foreachBatch(sink),
+    run_to_end(spark, grouped.writeStream.outputMode("update").foreachBatch(sink),
                os.path.join(out, "checkpoint"))
     return spark.read.parquet(current).orderBy("rank")

@@ -31,12 +31,12 @@ def column_profile(spark: SparkSession, rows: DataFrame, table: str, out: str) -
     fields = rows.schema.fields
     counts_root, values_root = os.path.join(out, "counts"), os.path.join(out, "values")
     counts = [F.count(F.lit(1)).alias("rows"), *(F.count(col(f.name)).alias(f"n{i}") for i, f in enumerate(fields))]
-    run_to_end(rows.writeStream.foreachBatch(lambda batch, k: write_batch(batch.agg(*counts), counts_root, k)),
+    run_to_end(spark, rows.writeStream.foreachBatch(lambda batch, k: write_batch(batch.agg(*counts), counts_root, k)),
                os.path.join(out, "counts_checkpoint"))
     cells = rows.select(F.explode(F.array(*(
         F.struct(F.lit(i).alias("i"), _value_key(col(f.name), f.dataType).alias("v"))
         for i, f in enumerate(fields)))).alias("c")).select("c.*").where("v is not null")
-    run_to_end(cells.dropDuplicates(["i", "v"]).writeStream.foreachBatch(
+    run_to_end(spark, cells.dropDuplicates(["i", "v"]).writeStream.foreachBatch(
         lambda batch, k: write_batch(batch.groupBy("i").count(), values_root, k)), os.path.join(out, "values_checkpoint"))
 
     schema = ", ".join(["rows long", *(f"n{i} long" for i in range(len(fields)))])
@@ -102,7 +102,7 @@ def anomaly_alerts(spark: SparkSession, rows: DataFrame, out: str, value: str =
             "n bigint, s double, q double")
         write_batch(state, state_root, batch_id)
 
-    run_to_end(rows.writeStream.foreachBatch(sink), os.path.join(out, "checkpoint"))
+    run_to_end(spark, rows.writeStream.foreachBatch(sink), os.path.join(out, "checkpoint"))
     return read_batches(spark, alerts_root, "session_id bigint").drop(BATCH_COL)
 
 
@@ -142,10 +142,10 @@ def clean_orders(spark: SparkSession, rows: DataFrame, out: str) -> tuple[DataFr
     """
     clean_root, repeats_root = os.path.join(out, "clean"), os.path.join(out, "repeats")
     marked = rows.withColumn("__print", row_fingerprint(rows.schema.fields))
-    run_to_end(marked.dropDuplicates(["__print"]).writeStream.foreachBatch(
+    run_to_end(spark, marked.dropDuplicates(["__print"]).writeStream.foreachBatch(
         lambda batch, k: write_batch(clean_order_row(batch), clean_root, k)), os.path.join(out, "clean_checkpoint"))
     copies = marked.groupBy("__print").agg((F.count(F.lit(1)) - 1).alias("copies"), F.first(F.struct(*rows.columns)).alias("r"))
-    run_to_end(copies.where("copies > 0").writeStream.outputMode("update").foreachBatch(
+    run_to_end(spark, copies.where("copies > 0").writeStream.outputMode("update").foreachBatch(
         lambda batch, k: write_batch(batch, repeats_root, k)), os.path.join(out, "repeats_checkpoint"))
     clean = read_batches(spark, clean_root, "order_id bigint").drop(BATCH_COL)
     schema = f"__print string, copies long, r {rows.schema.simpleString()}"
@@ -184,7 +184,7 @@ def upload_ingest(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
         write_batch(U.text_cells(ready, files), cells_root, batch_id)
         files.unpersist()
 
-    run_to_end(lines.writeStream.foreachBatch(sink), os.path.join(out, "checkpoint"))
+    run_to_end(spark, lines.writeStream.foreachBatch(sink), os.path.join(out, "checkpoint"))
     versions = read_batches(spark, files_root, "source_name string, table_name string, status string, reason string")
     newest = latest_per_key(versions.withColumn("version", F.col(BATCH_COL)), ["source_name"]).where("status = 'loaded'")
     cells = read_batches(spark, cells_root, "table_name string")

@@ -1,8 +1,12 @@
+import datetime as dt
+import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablescout.plans import jobs
+from tablescout.streaming import common, incremental
 
 
 def _rows(df, cols):
@@ -58,3 +62,25 @@ def test_stream_upload_ingest_equals_batch_parse(spark, data_dir):
     got = sorted(jobs.stream_upload_ingest(spark, d).select(*cols).collect(), key=_null_key)
     want = sorted(jobs.scan_csv(spark, d).select(*cols).collect(), key=_null_key)
     assert got == want
+
+
+@pytest.fixture
+def orders(spark, tmp_path):
+    """Made-up orders in four files; every file repeats rows of the one before."""
+    at = dt.datetime(2024, 5, 1)
+    row = lambda i: (i, "2024-05-01", i % 5, "toys", f"${i}.50", i, 20, 2.0, "open", at, at, at + dt.timedelta(hours=i))
+    schema = ("order_id long, order_date string, customer_id long, product_category string, revenue string, units_sold long, "
+              "stock_on_hand long, unit_price double, status string, created_at timestamp_ntz, closed_at timestamp_ntz, ingested_at timestamp_ntz")
+    for k in range(4):
+        rows = spark.createDataFrame([row(i) for i in range(10 * k, 10 * k + 15)], schema)
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "orders.parquet"))
+    return lambda **how: common.table_stream(spark, str(tmp_path), "orders", **how)
+
+
+@pytest.mark.parametrize("how, batches", [({}, 1), ({"files_per_batch": 1}, 4)])
+def test_cleaned_orders_are_the_same_in_one_batch_or_many(spark, tmp_path, orders, how, batches):
+    clean, repeats = incremental.clean_orders(spark, orders(**how), str(tmp_path / "out"))
+    assert sorted(r["order_id"] for r in clean.collect()) == list(range(45))
+    assert {r["order_id"]: r["copies"] for r in repeats.collect()} == {i: 1 for k in (10, 20, 30) for i in range(k, k + 5)}
+    assert len(glob.glob(f"{tmp_path}/out/clean/batch_id=*")) == batches
+    assert glob.glob(f"{tmp_path}/out/clean_checkpoint/state/0/*/*.zip")  # the state lies on disk
