@@ -135,11 +135,6 @@ def with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(known, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
 
 
-def times_taken() -> Column:
-    """How often a mix takes a row that has its ``place`` and its source's plan."""
-    return F.col("whole") + (F.col("place") <= F.col("until")).cast("long")
-
-
 def sized_rows(docs: DataFrame, seed: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
                        word_count(F.col(text_col)).alias("size"), random_place(seed, id_col, text_col).alias("place"))
@@ -148,11 +143,24 @@ def sized_rows(docs: DataFrame, seed: int, id_col: str, text_col: str, source_co
 def mix_report(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most: float = 2.0,
                shard_words: int = 20_000_000, seed: int = 11, id_col: str = "doc_id",
                text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """What a mix takes of every row: id, size, source_size, target and the words taken."""
+    """What the mixed rows hold of every row: id, size, source_size, target and the words taken.
+
+    ``first_row`` says where a row's first copy stands in the mix: the partition from bit 33 on,
+    below it the place in the partition; null if the mix holds no copy.
+    """
     sized = cut(sized_rows(docs, seed, id_col, text_col, source_col))
     plan = plan_mix(sized, weights, share, most, shard_words, seed)
-    return with_source(sized, plan.sources).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * times_taken()).alias("taken"))
+    mixed = deal(docs.select(id_col, text_col, source_col), plan, seed, id_col, text_col, source_col)
+    found = (sized_rows(mixed, seed, id_col, text_col, source_col).withColumn("at", F.monotonically_increasing_id())
+             .groupBy("id", "source", "place").agg(F.sum("size").alias("words"), F.min("at").alias("first_row")))
+    # Rows equal in id, source and text share what the mix holds of them.
+    rows = sized.groupBy("id", "source", "place", "size").agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in ("id", "source", "place")]
+    each = (rows.alias("r").join(found.alias("f"), same, "left")
+            .select("r.*", "words", "first_row", F.explode(F.sequence(F.lit(1), F.col("copies")))))
+    return with_source(each, plan.sources).select(
+        F.col("id").alias(id_col), "size", "source_size", "target",
+        F.coalesce(F.expr("words div copies"), F.lit(0)).cast("long").alias("taken"), "first_row")
 
 
 def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most: float = 2.0,
@@ -168,6 +176,12 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most: flo
     """
     sized = cut(sized_rows(docs, seed, id_col, text_col, source_col))
     plan = plan_mix(sized, weights, share, most, shard_words, seed)
+    return deal(docs, plan, seed, id_col, text_col, source_col, slices)
+
+
+def deal(docs: DataFrame, plan: Mix, seed: int, id_col: str, text_col: str, source_col: str,
+         slices: int = 8) -> DataFrame:
+    """The rows that a plan takes, dealt to its output shards and shuffled there."""
     known = plan.sources.select("source", "blocks", "whole", "until").withColumnsRenamed(
         {c: f"__{c}" for c in ("source", "blocks", "whole", "until")})
     draws = plan.draws.withColumnsRenamed({"source": "__from", "draw": "__draw", "shard": "__shard"})

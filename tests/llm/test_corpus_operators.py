@@ -312,6 +312,8 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     first = [r["doc_id"] for r in mixed.collect()]
     copies = Counter(first)
     assert all(copies[i] * r["size"] == r["taken"] for i, r in plan.items())
+    stands = {i: r["first_row"] for i, r in plan.items() if r["first_row"] is not None}
+    assert sorted(stands, key=stands.get) == list(dict.fromkeys(first))
     again = mixing.mix(docs.repartition(5), (5, 2, 1), shard_words=20_000)
     assert [r["doc_id"] for r in again.collect()] == first
     assert first != sorted(first)
