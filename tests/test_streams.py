@@ -84,3 +84,11 @@ def test_cleaned_orders_are_the_same_in_one_batch_or_many(spark, tmp_path, order
     assert {r["order_id"]: r["copies"] for r in repeats.collect()} == {i: 1 for k in (10, 20, 30) for i in range(k, k + 5)}
     assert len(glob.glob(f"{tmp_path}/out/clean/batch_id=*")) == batches
     assert glob.glob(f"{tmp_path}/out/clean_checkpoint/state/0/*/*.zip")  # the state lies on disk
+
+
+@pytest.mark.parametrize("how, batches", [({}, 1), ({"files_per_batch": 1}, 4)])
+def test_order_profile_is_the_same_in_one_batch_or_many(spark, tmp_path, orders, how, batches):
+    infos = incremental.column_profile(spark, orders(**how), "orders", str(tmp_path / "out"))
+    assert {(i.rows, i.non_null) for i in infos} == {(60, 60)}
+    assert [i.distinct for i in infos] == [45, 1, 5, 1, 45, 45, 1, 1, 1, 1, 1, 45]
+    assert len(glob.glob(f"{tmp_path}/out/values/batch_id=*")) == batches
