@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablescout.plans import jobs
-from tablescout.streaming import common, incremental
+from tablescout.streaming import aggregates, common, incremental
 
 
 def _rows(df, cols):
@@ -92,3 +92,16 @@ def test_order_profile_is_the_same_in_one_batch_or_many(spark, tmp_path, orders,
     assert {(i.rows, i.non_null) for i in infos} == {(60, 60)}
     assert [i.distinct for i in infos] == [45, 1, 5, 1, 45, 45, 1, 1, 1, 1, 1, 45]
     assert len(glob.glob(f"{tmp_path}/out/values/batch_id=*")) == batches
+
+
+def _table_in_parts(spark, path, schema, parts):
+    for rows in parts:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(path))
+
+
+def test_small_files_of_sessions_make_one_batch(spark, tmp_path):
+    day = dt.datetime(2024, 5, 1)
+    _table_in_parts(spark, tmp_path / "s.parquet", "session_start timestamp_ntz, genre string, minutes_watched long", [[(day, "a", k)] for k in range(5)])
+    found = aggregates.daily_totals(spark, common.table_stream(spark, str(tmp_path), "s"), str(tmp_path / "out"))
+    assert [tuple(r) for r in found.collect()] == [(day.date(), "a", 5, 10)]
+    assert len(glob.glob(f"{tmp_path}/out/updates/batch_id=*")) == 1
