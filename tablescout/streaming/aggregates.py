@@ -54,14 +54,12 @@ def category_contribution(spark: SparkSession, rows: DataFrame, measure: str, ca
     """Running totals per category; the ranked table is rewritten after every batch."""
     grouped = (rows.where(F.col(category).isNotNull() & F.col(measure).isNotNull())
                .groupBy(category).agg(F.sum(F.col(measure).cast("double")).alias("total")))
-    root = os.path.join(out, "updates")
     current = os.path.join(out, "current")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, batch_id)
-        seen = latest_per_key(spark.read.option("basePath", root).parquet(root), [category])
-        ranked_contribution(seen, category).write.mode("overwrite").parquet(current)
+    def sink(totals: DataFrame, batch_id: int) -> None:
+        ranked_contribution(totals, category).write.mode("overwrite").parquet(current)
 
-    run_to_end(spark, grouped.writeStream.outputMode("update").foreachBatch(sink),
+    # Complete mode hands every batch all totals, so that no earlier batch is read again.
+    run_to_end(spark, grouped.writeStream.outputMode("complete").foreachBatch(sink),
                os.path.join(out, "checkpoint"))
     return spark.read.parquet(current).orderBy("rank")

@@ -105,3 +105,11 @@ def test_small_files_of_sessions_make_one_batch(spark, tmp_path):
     found = aggregates.daily_totals(spark, common.table_stream(spark, str(tmp_path), "s"), str(tmp_path / "out"))
     assert [tuple(r) for r in found.collect()] == [(day.date(), "a", 5, 10)]
     assert len(glob.glob(f"{tmp_path}/out/updates/batch_id=*")) == 1
+
+
+def test_contributions_of_many_batches_keep_only_the_current_table(spark, tmp_path):
+    _table_in_parts(spark, tmp_path / "c.parquet", "channel string, spend double", [[("mail", 1.0), ("web", 2.0 * k)] for k in range(4)])
+    rows = common.table_stream(spark, str(tmp_path), "c", files_per_batch=1)
+    found = aggregates.category_contribution(spark, rows, "spend", "channel", str(tmp_path / "out"))
+    assert [tuple(r) for r in found.collect()] == [("web", 12.0, 0.75, 1, True, False), ("mail", 4.0, 0.25, 2, False, True)]
+    assert sorted(os.listdir(tmp_path / "out")) == ["checkpoint", "current"]
