@@ -113,3 +113,13 @@ def test_contributions_of_many_batches_keep_only_the_current_table(spark, tmp_pa
     found = aggregates.category_contribution(spark, rows, "spend", "channel", str(tmp_path / "out"))
     assert [tuple(r) for r in found.collect()] == [("web", 12.0, 0.75, 1, True, False), ("mail", 4.0, 0.25, 2, False, True)]
     assert sorted(os.listdir(tmp_path / "out")) == ["checkpoint", "current"]
+
+
+def test_small_files_of_upload_lines_make_one_batch(spark, tmp_path):
+    # Made-up upload whose lines arrive in four files.
+    lines = ["a,b", "1,2", "3,4", "5,6"]
+    _table_in_parts(spark, tmp_path / "l.parquet", "file_name string, line_no long, line_text string",
+                    [[("x.csv", k, text)] for k, text in enumerate(lines, start=1)])
+    cells = incremental.upload_ingest(spark, common.table_stream(spark, str(tmp_path), "l"), str(tmp_path / "out"))
+    assert sorted(r["value"] for r in cells.collect()) == list("123456")
+    assert len(glob.glob(f"{tmp_path}/out/staged/batch_id=*")) == 1
