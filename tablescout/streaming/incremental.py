@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescout.functions.exprs import col, date_from_text, is_datetime_type, number_from_text
-from tablescout.operators.profile import ColumnInfo, _value_key
+from tablescout.operators.profile import LONG_TEXT, ColumnInfo, _value_key
 from tablescout.session import shared_dir
 from tablescout.sources import uploads as U
 from tablescout.streaming.common import BATCH_COL, latest_per_key, read_batches, run_to_end, write_batch
@@ -25,28 +25,28 @@ from tablescout.streaming.common import BATCH_COL, latest_per_key, read_batches,
 def column_profile(spark: SparkSession, rows: DataFrame, table: str, out: str) -> list[ColumnInfo]:
     """Row, null and exact distinct counts per column, maintained batch by batch.
 
-    Two queries read the stream: one adds up counts, the other lets each column value pass
-    once, however often it arrives.
+    Each batch stores how often it holds each column value, and these counts are merged.  So
+    earlier values are neither looked up row by row nor read again by later batches.
     """
     fields = rows.schema.fields
-    counts_root, values_root = os.path.join(out, "counts"), os.path.join(out, "values")
-    counts = [F.count(F.lit(1)).alias("rows"), *(F.count(col(f.name)).alias(f"n{i}") for i, f in enumerate(fields))]
-    run_to_end(spark, rows.writeStream.foreachBatch(lambda batch, k: write_batch(batch.agg(*counts), counts_root, k)),
-               os.path.join(out, "counts_checkpoint"))
-    cells = rows.select(F.explode(F.array(*(
-        F.struct(F.lit(i).alias("i"), _value_key(col(f.name), f.dataType).alias("v"))
-        for i, f in enumerate(fields)))).alias("c")).select("c.*").where("v is not null")
-    run_to_end(spark, cells.dropDuplicates(["i", "v"]).writeStream.foreachBatch(
-        lambda batch, k: write_batch(batch.groupBy("i").count(), values_root, k)), os.path.join(out, "values_checkpoint"))
-
-    schema = ", ".join(["rows long", *(f"n{i} long" for i in range(len(fields)))])
-    c = read_batches(spark, counts_root, schema).agg(
-        F.sum("rows").alias("rows"), *(F.sum(f"n{i}").alias(f"n{i}") for i in range(len(fields)))).first()
-    d = {r["i"]: r["d"] for r in read_batches(spark, values_root, "i int, count long")
-         .groupBy("i").agg(F.sum("count").alias("d")).collect()}
-    return [ColumnInfo(table, f.name, i + 1, f.dataType.simpleString(), f.dataType,
-                       int(c["rows"] or 0), int(c[f"n{i}"] or 0), int(d.get(i, 0)))
-            for i, f in enumerate(fields)]
+    root = os.path.join(out, "values")
+    # Cell 0 counts the rows.
+    cells = rows.select(F.explode(F.array(F.struct(F.lit(0).alias("i"), F.lit("").alias("v")), *(
+        F.struct(F.lit(i).alias("i"), _short_key(_value_key(col(f.name), f.dataType)).alias("v"))
+        for i, f in enumerate(fields, start=1)))).alias("c")).select("c.*").where("v is not null")
+    run_to_end(spark, cells.writeStream.foreachBatch(
+        lambda batch, k: write_batch(batch.groupBy("i", "v").agg(F.count("*").alias("n")), root, k)), os.path.join(out, "checkpoint"))
+
+    values = read_batches(spark, root, "i int, v string, n long").groupBy("i", "v").agg(F.sum("n").alias("n"))
+    found = {r["i"]: r for r in values.groupBy("i").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
+    n, distinct = ([found[i][c] if i in found else 0 for i in range(len(fields) + 1)] for c in ("n", "distinct"))
+    return [ColumnInfo(table, f.name, i, f.dataType.simpleString(), f.dataType, n[0], n[i], distinct[i])
+            for i, f in enumerate(fields, start=1)]
+
+
+def _short_key(v: Column) -> Column:
+    """Long texts as their hash, so that whole documents aren't stored."""
+    return F.when(F.length(v) > LONG_TEXT, F.sha2(v, 256)).otherwise(v)
 
 
 # ---------------------------------------------------------------- anomaly alerts

@@ -94,6 +94,15 @@ def test_order_profile_is_the_same_in_one_batch_or_many(spark, tmp_path, orders,
     assert len(glob.glob(f"{tmp_path}/out/values/batch_id=*")) == batches
 
 
+def test_order_profile_goes_on_after_a_stop_without_a_state_of_all_values(spark, tmp_path):
+    schema, out = "id long, note string", str(tmp_path / "out")
+    for part, want in (([(1, "x" * 500), (2, None)], [(2, 2, 2), (2, 1, 1)]), ([(2, "x" * 500), (3, "y" * 500)], [(4, 4, 3), (4, 3, 2)])):
+        _table_in_parts(spark, tmp_path / "o.parquet", schema, [part])
+        infos = incremental.column_profile(spark, common.table_stream(spark, str(tmp_path), "o"), "o", out)
+        assert [(i.rows, i.non_null, i.distinct) for i in infos] == want
+    assert not glob.glob(f"{out}/*checkpoint/state")
+
+
 def _table_in_parts(spark, path, schema, parts):
     for rows in parts:
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(path))
