@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescout.functions.exprs import col, date_from_text, is_datetime_type, number_from_text
-from tablescout.operators.profile import LONG_TEXT, ColumnInfo, _value_key
+from tablescout.operators.profile import ColumnInfo, _short_key, _value_key
 from tablescout.session import shared_dir
 from tablescout.sources import uploads as U
 from tablescout.streaming.common import BATCH_COL, latest_per_key, read_batches, run_to_end, write_batch
@@ -44,11 +44,6 @@ def column_profile(spark: SparkSession, rows: DataFrame, table: str, out: str) -
             for i, f in enumerate(fields, start=1)]
 
 
-def _short_key(v: Column) -> Column:
-    """Long texts as their hash, so that whole documents aren't stored."""
-    return F.when(F.length(v) > LONG_TEXT, F.sha2(v, 256)).otherwise(v)
-
-
 # ---------------------------------------------------------------- anomaly alerts
 
 ALERT_MIN_SEEN = 30

@@ -53,3 +53,15 @@ def test_samples_follow_stored_order(spark):
     got = {r["column_name"]: r["samples"] for r in P.column_samples({"t": df}).collect()}
     assert got["s"] == ["b", "c", "d"]
     assert got["x"] == ["1.5", "10000000.0", "2.0"]
+
+
+def test_each_cell_is_grouped_once_and_texts_are_trimmed_after_that(spark):
+    long = "word " * 30
+    rows = [(1, " a"), (2, "a"), (3, "a "), (4, long), (5, long + " "), (6, " " * 150 + "a"), (7, None)]
+    df = spark.createDataFrame(rows, "id long, label string")
+    assert P._cells({"t": df}).count() == 7 * 3 - 1  # a marker and two columns, without the null
+    for approx in (False, True):
+        label = P.profile_columns({"t": df}, approx=approx)[1]
+        assert (label.rows, label.non_null, label.distinct) == (7, 6, 6)
+        assert (label.string_stats["n_trim"], label.string_stats["distinct_trim"]) == (6, 2)
+        assert label.string_stats["length_sum"] == 4 + 2 * 149
