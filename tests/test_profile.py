@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from tablescout.functions.names import base_name, unique_names
+from tablescout.operators import domain as D
 from tablescout.operators import profile as P
 from tablescout.sources.tables import with_order
 
@@ -65,3 +66,15 @@ def test_each_cell_is_grouped_once_and_texts_are_trimmed_after_that(spark):
         assert (label.rows, label.non_null, label.distinct) == (7, 6, 6)
         assert (label.string_stats["n_trim"], label.string_stats["distinct_trim"]) == (6, 2)
         assert label.string_stats["length_sum"] == 4 + 2 * 149
+
+
+def test_numbers_are_searched_only_for_terms_that_they_can_hold(spark, monkeypatch):
+    searched = []
+    count_in = D._count_in
+    monkeypatch.setattr(D, "_count_in", lambda text, term: searched.append(term) or count_in(text, term))
+    numbers = spark.createDataFrame([(2024, 1e300), (12024, float("nan"))], "a long, b double")
+    terms = ["2024", "revenue", "nan", "e300"]
+    assert D.cell_term_counts({"n": numbers}, terms) == {"2024": 2, "revenue": 0, "nan": 1, "e300": 1}
+    assert searched == ["2024", "nan", "e300"]
+    texts = spark.createDataFrame([("Revenue revenue",)] * 3 + [("revenue " * 50,)], "c string")
+    assert D.cell_term_counts({"n": numbers, "t": texts}, terms)["revenue"] == 56
