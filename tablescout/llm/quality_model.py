@@ -66,13 +66,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def telling_cells(rows: list[np.ndarray], grades: np.ndarray, n_grades: int,
                   min_chi2: float = 30.0, min_texts: int = 5) -> np.ndarray:
     """Which cells occur unevenly over the grades, by a chi-squared test of presence."""
-    texts = np.bincount(grades, minlength=n_grades)[:, None].astype(float)
-    there = np.stack([np.bincount(np.concatenate([np.empty(0, np.int64), *(r for r, g in zip(rows, grades) if g == k)]),
-                                  minlength=CELLS) for k in range(n_grades)])
+    texts = np.bincount(grades, minlength=n_grades).astype(float)
+    there = np.zeros((n_grades, CELLS), np.int32)
+    for cells, g in zip(rows, grades):
+        there[g, cells] += 1  # a text's cells are distinct
     total = there.sum(axis=0)
-    expected = texts / max(1, len(rows)) * total
-    gap = (there - expected) ** 2
-    chi2 = (gap / np.maximum(expected, 1e-9) + gap / np.maximum(texts - expected, 1e-9)).sum(axis=0)
+    chi2 = np.zeros(CELLS)
+    for n, found in zip(texts, there):
+        expected = n / max(1, len(rows)) * total
+        gap = (found - expected) ** 2
+        chi2 += gap / np.maximum(expected, 1e-9) + gap / np.maximum(n - expected, 1e-9)
     return (total >= min_texts) & (chi2 > min_chi2)
 
 
@@ -125,7 +128,7 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, id_col: str =
     rows = (docs.select(id_col, text_col).join(F.broadcast(rated), id_col)
             .select(id_col, "grade", packed(text_col).alias("cells")).toPandas()
             .sort_values([id_col, "grade"], kind="stable"))
-    return train([np.frombuffer(c, np.int32).astype(np.int64) for c in rows["cells"]],
+    return train([np.frombuffer(c, np.int32) for c in rows["cells"]],
                  rows["grade"].to_numpy(int), n_grades)
 
 

@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -486,3 +487,14 @@ def test_sha256_of_packed_ids_matches_plain_packing(spark, codec):
     row = documents(spark, ["the cat"]).select(F.sha2(byte_bpe.encode(F.col("text"), codec), 256).alias("h")).first()
     ids = [codec.tokens.index(b"the"), codec.tokens.index(b" cat")]
     assert row["h"] == hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in ids)).hexdigest()
+
+
+def test_choosing_telling_cells_holds_no_second_copy_of_all_features():
+    cells = np.arange(0, 400_000, 2, dtype=np.int32)
+    rows, grades = [cells, cells + 1] * 100, np.array([0, 1] * 100)
+    tracemalloc.start()
+    telling = quality_model.telling_cells(rows, grades, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert telling[:400_000].all() and not telling[400_000:].any()
+    assert peak < 100 * cells.nbytes
