@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablescout.operators import relate
 from tablescout.operators.drift import monthly_drift
 from tablescout.operators.drivers import explained_variation
 from tablescout.operators.refresh import apply_deliveries
@@ -105,3 +106,13 @@ def test_a_run_goes_on_with_added_files_and_starts_anew_with_changed_ones(spark,
     assert continued_run(spark, base, str(table)) == first
     (table / "1").write_text("changed")
     assert continued_run(spark, base, str(table)) != first
+
+
+def test_values_of_all_shared_columns_are_compared_in_one_read_of_each_table(spark, monkeypatch):
+    tables = {n: spark.createDataFrame([(k, f"{k}", 1.0 * k) for k in range(size)], "a long, b string, c double")
+              for n, size in (("x", 3), ("y", 4), ("z", 5))}
+    unions, union = [], type(tables["x"]).unionByName
+    monkeypatch.setattr(type(tables["x"]), "unionByName", lambda *parts: unions.append(1) or union(*parts))
+    found = relate.overlaps(tables, {(t, c) for t in tables for c in "abc"})
+    assert found == {(*pair, c): n for pair, n in ((("x", "y"), 3), (("x", "z"), 3), (("y", "z"), 4)) for c in "abc"}
+    assert len(unions) == 2
