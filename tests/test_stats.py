@@ -1,8 +1,10 @@
 import math
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from tablescout.functions.quantiles import column_quantiles
 from tablescout.operators import series as W
 from tablescout.operators import stats as A
 from tablescout.sources.tables import with_order
@@ -58,3 +60,11 @@ def test_normality_rejects_skewed_sample():
     b = sum((v - mu) ** 4 for v in sample) / n / m2 ** 2
     _, p = A.omnibus_normality(n, g, b)
     assert p < 0.05
+
+
+def test_column_quantiles_gather_no_column(spark, monkeypatch):
+    rows = spark.range(20_000).select((F.col("id") % 7).alias("tied"), (F.col("id") * 0.5).alias("x"), F.lit(None).cast("double").alias("none"))
+    monkeypatch.setattr(type(rows), "join", None)
+    found = column_quantiles(rows, ["tied", "x", "none"], [0.25, 0.5, 0.99])
+    assert found["tied"] == (1.0, 3.0, 6.0) and found["none"] == (None, None, None)
+    assert found["x"] == pytest.approx((19_999 * 0.125, 19_999 * 0.25, 19_999 * 0.495))
