@@ -78,3 +78,11 @@ def test_numbers_are_searched_only_for_terms_that_they_can_hold(spark, monkeypat
     assert searched == ["2024", "nan", "e300"]
     texts = spark.createDataFrame([("Revenue revenue",)] * 3 + [("revenue " * 50,)], "c string")
     assert D.cell_term_counts({"n": numbers, "t": texts}, terms)["revenue"] == 56
+
+
+def test_only_blocks_with_first_values_are_sorted_for_samples(spark):
+    rows = spark.range(100_000).coalesce(1).select("id", F.when(F.col("id") >= 55_000, F.col("id")).alias("late"), F.lit(None).cast("long").alias("never"))
+    df = with_order(rows)
+    assert sorted(r["block"] for r in P._first_blocks(df, 3).collect()) == [0, 5]
+    got = {r["column_name"]: r["samples"] for r in P.column_samples({"t": df}).collect()}
+    assert got == {"id": ["0", "1", "2"], "late": ["55000", "55001", "55002"], "never": []}
