@@ -86,3 +86,14 @@ def test_only_blocks_with_first_values_are_sorted_for_samples(spark):
     assert sorted(r["block"] for r in P._first_blocks(df, 3).collect()) == [0, 5]
     got = {r["column_name"]: r["samples"] for r in P.column_samples({"t": df}).collect()}
     assert got == {"id": ["0", "1", "2"], "late": ["55000", "55001", "55002"], "never": []}
+
+
+def test_wide_tables_are_counted_a_few_columns_at_a_time(spark):
+    df = spark.range(10).select(*(F.col("id").alias(f"c{i}") for i in range(9)))
+    assert P._cells({"t": df})._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 3
+    assert [i.distinct for i in P.profile_columns({"t": df})] == [10] * 9
+
+
+def test_approximate_profile_counts_texts_exactly(spark):
+    df = spark.range(150_000).select(F.concat(F.lit("name "), "id").alias("label"))
+    assert P.profile_columns({"t": df}, approx=True)[0].distinct == 150_000
