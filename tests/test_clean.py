@@ -79,3 +79,12 @@ def test_drop_duplicates_keeps_first_copy(spark):
     before, after = C.drop_duplicates(fr)
     assert (before, after) == (3, 2)
     assert fr.df.agg(F.min("__row_order.row")).collect()[0][0] == 0
+
+
+def test_repeats_are_found_by_hashing_across_files(spark):
+    place = "struct<file: string, row: bigint>"
+    fr = C.Frame("t", spark.createDataFrame(
+        [(1, "x", ("b", 0)), (1, "x", ("a", 5)), (2, None, ("b", 1)), (2, None, ("b", 7)), (3, "y", ("a", 6))], f"a long, b string, __row_order {place}"))
+    assert C.drop_duplicates(fr) == (5, 3)
+    assert {(r["a"], r["b"], tuple(r["__row_order"])) for r in fr.df.collect()} == {(1, "x", ("a", 5)), (2, None, ("b", 1)), (3, "y", ("a", 6))}
+    assert "SortAggregate" not in fr.df._jdf.queryExecution().executedPlan().toString()
