@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -49,13 +51,18 @@ def assign_segments(df: DataFrame, measures: list[str], starts: int = 10,
     k = choose_k(n)
     feats = standardized_features(df, measures)
     zs = [f"z{i}" for i in range(len(measures))]
-    vec = VectorAssembler(inputCols=zs, outputCol="__features").transform(feats).persist()
-    best, best_cost = None, None
-    for s in range(starts):
-        model = KMeans(k=k, seed=seed + s, featuresCol="__features", maxIter=1000, tol=0.0).fit(vec)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best, best_cost = model, cost
+    vec = VectorAssembler(inputCols=zs, outputCol="__features").transform(feats)
+    points = vec.select("__features").persist()
+    points.count()
+
+    def fit(start: int):
+        model = KMeans(k=k, seed=seed + start, featuresCol="__features", maxIter=1000, tol=0.0).fit(points)
+        return model.summary.trainingCost, start, model
+
+    # Each step of a run is a short job, so the runs go side by side.
+    with ThreadPoolExecutor(max_workers=starts) as pool:
+        best = min(pool.map(fit, range(starts)), key=lambda r: r[:2])[2]
+    points.unpersist()
     centers = best.clusterCenters()
     order = sorted(range(k), key=lambda c: tuple(centers[c]))
     relabel = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])

@@ -1,10 +1,12 @@
 import math
+import threading
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tablescout.functions.quantiles import column_quantiles
+from tablescout.operators import segment as M
 from tablescout.operators import series as W
 from tablescout.operators import stats as A
 from tablescout.sources.tables import with_order
@@ -68,3 +70,11 @@ def test_column_quantiles_gather_no_column(spark, monkeypatch):
     found = column_quantiles(rows, ["tied", "x", "none"], [0.25, 0.5, 0.99])
     assert found["tied"] == (1.0, 3.0, 6.0) and found["none"] == (None, None, None)
     assert found["x"] == pytest.approx((19_999 * 0.125, 19_999 * 0.25, 19_999 * 0.495))
+
+
+def test_runs_of_segmentation_go_side_by_side(spark, monkeypatch):
+    together, fit = threading.Barrier(2, timeout=60), M.KMeans.fit
+    monkeypatch.setattr(M.KMeans, "fit", lambda self, df: together.wait() >= 0 and fit(self, df))
+    df = spark.range(100).select((F.col("id") % 2 * 10.0).alias("a"), (F.col("id") % 2 * 5.0).alias("b"))
+    found = {(r["a"], r["segment_id"]) for r in M.assign_segments(df, ["a", "b"], starts=2).collect()}
+    assert len(found) == 2
