@@ -116,3 +116,22 @@ def test_values_of_all_shared_columns_are_compared_in_one_read_of_each_table(spa
     found = relate.overlaps(tables, {(t, c) for t in tables for c in "abc"})
     assert found == {(*pair, c): n for pair, n in ((("x", "y"), 3), (("x", "z"), 3), (("y", "z"), 4)) for c in "abc"}
     assert len(unions) == 2
+
+
+def test_rows_of_a_frequent_key_are_joined_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relate, "ROWS_TOGETHER", 50)
+    orders = spark.range(1000).select(F.when(F.col("id") % 10 > 1, 7).when(F.col("id") % 10 == 1, F.col("id")).alias("customer"), "id")
+    names = spark.createDataFrame([(7, "a"), (7, "b"), (11, "c"), (None, "d")], "customer int, name string")
+    plain = ("spark.sql.autoBroadcastJoinThreshold", "-1"), ("spark.sql.adaptive.enabled", "false")
+    before = {k: spark.conf.get(k) for k, _ in plain}
+    try:
+        for k, v in plain:
+            spark.conf.set(k, v)
+        rows = relate.lookup_join(orders, names, "customer", "names").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    found = sorted((r["id"], r["name"] or "") for r in rows)
+    assert found == sorted((i, n) for i in range(1000) for n in ("ab" if i % 10 > 1 else "c" if i == 11 else [""]))
+    assert len({r["task"] for r in rows if r["customer"] == 7}) > 3
+    assert len({r["task"] for r in rows if r["customer"] is None}) > 1
