@@ -97,3 +97,11 @@ def test_wide_tables_are_counted_a_few_columns_at_a_time(spark):
 def test_approximate_profile_counts_texts_exactly(spark):
     df = spark.range(150_000).select(F.concat(F.lit("name "), "id").alias("label"))
     assert P.profile_columns({"t": df}, approx=True)[0].distinct == 150_000
+
+
+def test_values_of_a_kind_are_grouped_without_columns_for_other_kinds(spark):
+    df = spark.sql("select 1L a, 1.5D b, true c, timestamp_ntz'2024-01-01 00:00:00' d, 'x' e union all select 1L, null, false, null, 'x '")
+    cells = {kind: P._cells({"t": df}, kind) for kind in ("whole", "real", "other", "time", "v")}
+    assert {kind: (found.columns, found.count()) for kind, found in cells.items()} == {
+        kind: (["t", "i", kind], n) for kind, n in (("whole", 4), ("real", 1), ("other", 2), ("time", 1), ("v", 2))}
+    assert [(i.non_null, i.distinct) for i in P.profile_columns({"t": df})] == [(2, 1), (1, 1), (2, 2), (1, 1), (2, 2)]
